@@ -78,11 +78,12 @@ def round_half_away(x: Column | str, places: int) -> Column:
 
 def format_money(x: Column | str) -> Column:
     """'$' and the amount truncated toward zero with ',' separators: -1234.9 -> '$-1,234'."""
-    return F.concat(F.lit("$"), F.format_string("%,d", _col(x).cast("long")))
+    c = _col(x)
+    return F.when(c.isNotNull(), F.concat(F.lit("$"), F.format_string("%,d", c.cast("long"))))
 
 
 def format_percent(ratio: Column | str, places: int) -> Column:
     """Ratio times 100 rounded half away from zero to `places`, then ' %': 0.1159 -> '11.6 %'."""
     pct = F.round(_col(ratio).cast("double") * 100, places)
     pct = F.when(pct == 0, F.lit(0.0)).otherwise(pct)
-    return F.format_string(f"%.{places}f %%", pct)
+    return F.when(pct.isNotNull(), F.format_string(f"%.{places}f %%", pct))

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.plans import allocation, valuation
+from holdwise.plans import allocation, checks, history, reports, valuation
 from holdwise.sources.tables import read_inputs, read_table
 
 
@@ -125,3 +125,131 @@ def holdings_as_of(
         inputs.targets,
         config,
     )
+
+
+# History ---------------------------------------------------------------------------------
+
+
+def _valued(spark: SparkSession, data_dir: str, config: Config) -> DataFrame:
+    return valuation.valued_balance(_balance(spark, data_dir), _price(spark, data_dir), config)
+
+
+def _targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "target_allocation")
+
+
+def asset_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.asset_history(_valued(spark, data_dir, config), _targets(spark, data_dir), config)
+
+
+def stacked_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.stacked_history(asset_history(spark, data_dir, config))
+
+
+def net_worth_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.net_worth_history(_valued(spark, data_dir, config))
+
+
+def net_worth_change(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.net_worth_change(net_worth_history(spark, data_dir, config))
+
+
+def month_end_net_worth(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.month_end_net_worth(net_worth_history(spark, data_dir, config))
+
+
+def drift_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.drift_history(_valued(spark, data_dir, config), _targets(spark, data_dir), config)
+
+
+# Reports ---------------------------------------------------------------------------------
+
+
+def report_total(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return reports.report_total(rebalance(spark, data_dir, config))
+
+
+def report_drift(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return reports.report_drift(rebalance(spark, data_dir, config))
+
+
+def report_actions(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return reports.report_actions(rebalance(spark, data_dir, config), config)
+
+
+def report_history(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return reports.report_history(asset_history(spark, data_dir, config), config.history_limit)
+
+
+def drift_top_books(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return reports.drift_top_books(rebalance(spark, data_dir, config))
+
+
+def table_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    inputs = read_inputs(spark, data_dir)
+    return reports.table_counts(
+        valuation.valued_balance(inputs.balance, inputs.price, config),
+        valuation.latest_balance(inputs.balance, inputs.price, config),
+        rebalance_from(inputs.balance, inputs.price, inputs.targets, config),
+    )
+
+
+# Review and data quality -----------------------------------------------------------------
+
+
+def target_gaps(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.target_gaps(asset_rollup(spark, data_dir, config), _targets(spark, data_dir))
+
+
+def net_trades_by_asset(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.net_trades_by_asset(rebalance(spark, data_dir, config), config)
+
+
+def cross_book_exposure(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.cross_book_exposure(asset_rollup(spark, data_dir, config))
+
+
+def approx_allocation_quantiles(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.approx_allocation_quantiles(rebalance(spark, data_dir, config))
+
+
+def approx_distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.approx_distinct_accounts(_balance(spark, data_dir))
+
+
+def book_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.book_summary(
+        _balance(spark, data_dir), _targets(spark, data_dir), total_value(spark, data_dir, config)
+    )
+
+
+def currency_exposure(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.currency_exposure(_latest(spark, data_dir, config), config)
+
+
+def same_day_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.same_day_corrections(_balance(spark, data_dir))
+
+
+def backdated_entries(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.backdated_entries(_balance(spark, data_dir), config)
+
+
+def duplicate_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.duplicate_entries(_balance(spark, data_dir))
+
+
+def stale_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.stale_accounts(_balance(spark, data_dir))
+
+
+def unvalued_holdings(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.unvalued_holdings(_latest(spark, data_dir, config))
+
+
+def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.price_coverage(_price(spark, data_dir))
+
+
+def load_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.load_targets(_targets(spark, data_dir))
