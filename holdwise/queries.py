@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.plans import allocation, checks, history, reports, valuation
+from holdwise import schemas
+from holdwise.plans import allocation, checks, history, ledger, reports, valuation
+from holdwise.session import job_dir, new_run_id
 from holdwise.sources.tables import read_inputs, read_table
 
 
@@ -253,3 +255,49 @@ def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.load_targets(_targets(spark, data_dir))
+
+
+# Ledger ----------------------------------------------------------------------------------
+
+
+def _parsed(spark: SparkSession, data_dir: str):
+    return ledger.parse(read_table(spark, data_dir, "ledger_line"))
+
+
+def entry_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.entry_sequence(_parsed(spark, data_dir))
+
+
+def ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_balances(_parsed(spark, data_dir))
+
+
+def ledger_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_prices(_parsed(spark, data_dir))
+
+
+def ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_accounts(_parsed(spark, data_dir))
+
+
+def ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_rejects(_parsed(spark, data_dir))
+
+
+def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole ledger load; tables are written under the job folder, the per-file report returned."""
+    out = f"{job_dir(spark, 'load_ledger', data_dir)}/run={new_run_id()}"
+    return ledger.load_ledger(spark, read_table(spark, data_dir, "ledger_line"), out)
+
+
+def ledger_to_rebalance(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    parsed = _parsed(spark, data_dir)
+    balance = ledger.ledger_balances(parsed).select(*schemas.BALANCE.fieldNames())
+    price = ledger.ledger_prices(parsed).select(*schemas.PRICE_TABLE.fieldNames())
+    return rebalance_from(balance, price, _targets(spark, data_dir), config)
+
+
+def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every balance entry to its book's ledger folder as a new batch."""
+    root = job_dir(spark, "ledger", data_dir)
+    return ledger.append_to_ledger(_balance(spark, data_dir), root, new_run_id())

@@ -1,8 +1,13 @@
 """DuckDB reference SQL for the named queries, used to test the Spark plans.
 
 Each `<name>.sql` file beside the plans states what one query returns over the base
-tables (`balance`, `price`, `target_allocation`, `payload`, `ledger_line`). A first line
-`-- uses: a, b` lets a file read other queries by name; they are supplied as CTEs.
+tables (`balance`, `price`, `target_allocation`, `payload`, `ledger_line`). Header lines:
+
+    -- uses: a, b                  read other queries by name; they are supplied as CTEs
+    -- base: balance = x           run the used queries with query `x` standing for table
+                                   `balance` (for example a filtered or parsed balance)
+
+Files whose name starts with `_` are shared steps, usable by name but not queries.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from importlib import resources
 
 _PACKAGES = ("holdwise.plans",)
 _USES = re.compile(r"^--\s*uses:\s*(.+)$", re.MULTILINE)
+_BASE = re.compile(r"^--\s*base:\s*(.+)$", re.MULTILINE)
 
 
 def _raw() -> dict[str, str]:
@@ -23,26 +29,39 @@ def _raw() -> dict[str, str]:
     return out
 
 
-def _expand(name: str, raw: dict[str, str], seen: tuple[str, ...] = ()) -> str:
+def _rename(sql: str, mapping: dict[str, str]) -> str:
+    for table, query in mapping.items():
+        sql = re.sub(rf"\b(FROM|JOIN)\s+{table}\b", rf"\1 {query}", sql)
+    return sql
+
+
+def _expand(name: str, raw: dict[str, str], mapping: dict[str, str], seen: tuple[str, ...] = ()) -> str:
     if name in seen:
         raise ValueError(f"cyclic reference SQL: {' -> '.join((*seen, name))}")
     text = raw[name]
-    match = _USES.search(text)
-    body = _USES.sub("", text).strip()
-    if not match:
+    uses = _USES.search(text)
+    base = _BASE.search(text)
+    body = _rename(_BASE.sub("", _USES.sub("", text)).strip(), mapping)
+    deps = [d.strip() for d in uses.group(1).split(",") if d.strip()] if uses else []
+    subs = dict(
+        (k.strip(), v.strip()) for k, v in (p.split("=") for p in base.group(1).split(","))
+    ) if base else {}
+    inner = {**mapping, **subs}
+    ctes = [f"{q} AS (\n{_expand(q, raw, mapping, (*seen, name))}\n)" for q in subs.values()]
+    ctes += [f"{d} AS (\n{_expand(d, raw, inner, (*seen, name))}\n)" for d in deps]
+    if not ctes:
         return body
-    deps = [d.strip() for d in match.group(1).split(",") if d.strip()]
-    ctes = ",\n".join(f"{d} AS (\n{_expand(d, raw, (*seen, name))}\n)" for d in deps)
+    joined = ",\n".join(ctes)
     if body.upper().startswith("WITH "):
-        return f"WITH {ctes},\n{body[5:]}"
-    return f"WITH {ctes}\n{body}"
+        return f"WITH {joined},\n{body[5:]}"
+    return f"WITH {joined}\n{body}"
 
 
 def reference_sql(name: str) -> str:
     """The complete DuckDB SQL of one query."""
-    return _expand(name, _raw())
+    return _expand(name, _raw(), {})
 
 
 def all_reference_sql() -> dict[str, str]:
     raw = _raw()
-    return {name: _expand(name, raw) for name in sorted(raw)}
+    return {name: _expand(name, raw, {}) for name in sorted(raw) if not name.startswith("_")}

@@ -33,3 +33,18 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return root.rstrip("/")
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Stable output folder of `job` run over the data folder `source`."""
+    import hashlib
+
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/holdwise/{job}/{tag}"
+
+
+def new_run_id() -> str:
+    """Increasing run identifier: zero-padded nanoseconds, so text order is run order."""
+    import time
+
+    return f"{time.time_ns():020d}"
