@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import DEFAULT_CONFIG, Config
 from holdwise import schemas
-from holdwise.plans import allocation, checks, history, ledger, reports, valuation
+from holdwise.plans import allocation, build, checks, history, ingest, ledger, reports, valuation
+from holdwise.sources import payloads
 from holdwise.session import job_dir, new_run_id
-from holdwise.sources.tables import read_inputs, read_table
+from holdwise.sources.tables import read_inputs, read_payload, read_table
 
 
 def _balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,3 +302,82 @@ def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every balance entry to its book's ledger folder as a new batch."""
     root = job_dir(spark, "ledger", data_dir)
     return ledger.append_to_ledger(_balance(spark, data_dir), root, new_run_id())
+
+
+# Build -----------------------------------------------------------------------------------
+
+
+def build_derived_tables(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Publish the three derived tables under the job folder; returns rebalance."""
+    inputs = read_inputs(spark, data_dir)
+    root = job_dir(spark, "published", data_dir)
+    return build.build_derived_tables(
+        spark, inputs.balance, inputs.price, inputs.targets, root, new_run_id(), config
+    )
+
+
+# Ingest ----------------------------------------------------------------------------------
+
+
+def _payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_payload(spark, data_dir)
+
+
+def business_date(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    from holdwise.functions.scalar import business_date as business_date_expr
+
+    return _payload(spark, data_dir).select(
+        "payload_id", "captured_at", business_date_expr("captured_at", config.timezone).alias("date")
+    )
+
+
+def ingest_bank_accounts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return ingest.source_balances(_payload(spark, data_dir), "bank", config)
+
+
+def ingest_card_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return ingest.source_balances(_payload(spark, data_dir), "card", config)
+
+
+def ingest_linked_accounts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return ingest.source_balances(_payload(spark, data_dir), "linked", config)
+
+
+def ingest_broker_holdings(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return ingest.broker_holdings_balances(_payload(spark, data_dir), config)
+
+
+def first_active_portfolio(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Active broker portfolio named by each successful portfolio list."""
+    return (
+        payloads.first_active_portfolio(_payload(spark, data_dir), config)
+        .where("status = 'ok'")
+        .select("payload_id", "book_id", "captured_at", "date", "active_ref")
+    )
+
+
+def ingest_report(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return payloads.report_of(payloads.parse_responses(_payload(spark, data_dir), config))
+
+
+def ingest_payloads(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Whole ingest job; report, quarantine and balance store go under the job folder."""
+    out = f"{job_dir(spark, 'ingest', data_dir)}/run={new_run_id()}"
+    return ingest.ingest(spark, _payload(spark, data_dir), out, config)
+
+
+def scheduled_update(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Scheduled run: ingest new responses, append them as ledger entries, rebuild and
+    publish the derived tables; returns the new rebalancing table."""
+    run = new_run_id()
+    base = job_dir(spark, "scheduled", data_dir)
+    inputs = read_inputs(spark, data_dir)
+    ingest.ingest(spark, _payload(spark, data_dir), f"{base}/ingest/run={run}", config)
+    combined = ingest.append_as_entries(inputs.balance, spark.read.parquet(f"{base}/ingest/run={run}/balance_store"))
+    combined.write.mode("overwrite").parquet(f"{base}/balance/run={run}")
+    combined = spark.read.parquet(f"{base}/balance/run={run}")
+    new_entries = combined.join(inputs.balance.select("id"), "id", "left_anti")
+    ledger.append_to_ledger(new_entries, f"{base}/ledger", run)
+    return build.build_derived_tables(
+        spark, combined, inputs.price, inputs.targets, f"{base}/published", run, config
+    )
