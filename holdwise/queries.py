@@ -381,3 +381,48 @@ def scheduled_update(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     return build.build_derived_tables(
         spark, combined, inputs.price, inputs.targets, f"{base}/published", run, config
     )
+
+
+# Streaming -------------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
+    return f"{job_dir(spark, job, data_dir)}/run={new_run_id()}"
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Stream the landed responses through the continuous ingest; returns the appended balances."""
+    from holdwise.streaming import ingest as stream
+
+    root = _stream_root(spark, "stream_ingest", data_dir)
+    stream.run_ingest_stream(spark, data_dir, root, config, file_glob="payload.parquet")
+    return stream.ingested_balances(spark, root)
+
+
+def stream_ingest_report(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Running ingest counts per source and outcome after streaming the landed responses."""
+    from holdwise.streaming import ingest as stream
+
+    root = _stream_root(spark, "stream_ingest", data_dir)
+    stream.run_ingest_stream(spark, data_dir, root, config, file_glob="payload.parquet")
+    return stream.ingest_counts(spark, root)
+
+
+def stream_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger lines through the continuous ledger load; returns the balance rows."""
+    from holdwise.streaming import ledger as stream
+
+    root = _stream_root(spark, "stream_ledger", data_dir)
+    stream.run_ledger_stream(spark, data_dir, root, file_glob="ledger_line.parquet")
+    return stream.loaded_balances(spark, root)
+
+
+def stream_refresh(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Stream balance entries through the continuous refresh; returns the published rebalance."""
+    from holdwise.streaming import refresh as stream
+
+    root = _stream_root(spark, "stream_refresh", data_dir)
+    stream.run_refresh_stream(
+        spark, data_dir, root, _price(spark, data_dir), _targets(spark, data_dir), config, file_glob="balance.parquet"
+    )
+    return stream.published_table(spark, root, "rebalance")
