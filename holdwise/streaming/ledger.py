@@ -37,7 +37,7 @@ class LedgerStream:
 def run_ledger_stream(
     spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> None:
-    reader = spark.readStream.schema(schemas.LEDGER_LINE).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schemas.LEDGER_LINE).option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     run_available(reader.parquet(source_dir).writeStream.foreachBatch(LedgerStream(spark, root)), f"{root}/_checkpoint")

@@ -81,7 +81,7 @@ def run_refresh_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    reader = spark.readStream.schema(schemas.BALANCE).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schemas.BALANCE).option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     handler = RefreshStream(spark, root, price, targets, config)

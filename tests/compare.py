@@ -20,7 +20,7 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places: int):
+def _norm(v, places: int = 6):
     if v is None:
         return None
     if isinstance(v, float):
