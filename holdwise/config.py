@@ -41,6 +41,11 @@ class Config:
     )
     # Width in days of the date buckets that spread range joins over many tasks.
     range_bucket_days: int = 16
+    # Largest daily price table (rows) sent whole to every executor; above it the price
+    # lookup falls back to a shuffle join.
+    broadcast_max_rows: int = 2_000_000
+    # Consecutive entry ids per block when a running value over an account is split up.
+    id_block_width: int = 1 << 16
 
     def prefix(self, source: str) -> str:
         return dict(self.account_prefixes)[source]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdwise.config import DEFAULT_CONFIG, Config
 from holdwise.operators.asof import latest_by, range_join
+from holdwise.operators.sequence import prefix_max_before
 from holdwise.plans.valuation import date_spine, price_to_base
 
 
@@ -134,13 +135,18 @@ def same_day_corrections(balance: DataFrame) -> DataFrame:
 def backdated_entries(balance: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Entries that reached the ledger after a later-dated entry of the same account.
 
-    The greatest earlier-id date is a running max in id order. Overtaking entries are then
-    counted by a bucketed range join restricted to the dates between the entry's date and
-    that max, so the work follows the number of overtakings, not the account's size.
+    The greatest earlier-id date is a running max in id order, computed blockwise so a
+    busy account is spread over id blocks. Overtaking entries are then counted by a
+    bucketed range join restricted to the dates between the entry's date and that max,
+    so the work follows the number of overtakings, not the account's size.
     """
-    w = Window.partitionBy("book_id", "account").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = balance.select(
-        "book_id", "account", "id", "date", F.max("date").over(w).alias("newest_prior_date")
+    flagged = prefix_max_before(
+        balance.select("book_id", "account", "id", "date"),
+        ["book_id", "account"],
+        "id",
+        "date",
+        config.id_block_width,
+        "newest_prior_date",
     ).where(F.col("newest_prior_date") > F.col("date"))
     intervals = flagged.select(
         "book_id",

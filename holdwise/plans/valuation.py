@@ -154,14 +154,19 @@ def fx_daily(price: DataFrame) -> DataFrame:
     )
 
 
-def price_asof(rows: DataFrame, price: DataFrame) -> DataFrame:
+def price_asof(rows: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Attach to each (book_id, date, account, amount_currency) row the newest converted
     quote of its commodity dated on or before the row's date, with no staleness limit.
 
     Quotes are looked up in the daily table; dates past the last quote date use that
-    date's entry, which is the newest quote there is.
+    date's entry, which is the newest quote there is. The daily table has one row per
+    commodity and calendar day, so it is counted first: when the count shows it fits
+    `config.broadcast_max_rows` it is broadcast and the holdings are never shuffled for
+    the lookup; otherwise the lookup is a shuffle join (split by AQE when skewed).
     """
     fx = fx_daily(price).withColumnRenamed("currency", "_fx_currency").withColumnRenamed("date", "_fx_date")
+    if fx.count() <= config.broadcast_max_rows:
+        fx = F.broadcast(fx)
     lookup = F.least(F.col("date"), _last_price_date(price))
     return rows.join(
         fx,
@@ -171,7 +176,7 @@ def price_asof(rows: DataFrame, price: DataFrame) -> DataFrame:
 
 
 def _valued(rows: DataFrame, price: DataFrame, config: Config) -> DataFrame:
-    quoted = price_asof(rows, price)
+    quoted = price_asof(rows, price, config)
     price_base = F.coalesce(F.col("price_base"), F.lit(1).cast(schemas.PRICE))
     value_currency = F.coalesce(F.col("value_currency"), F.col("amount_currency"))
     return quoted.select(

@@ -58,3 +58,18 @@ def test_latest_by_and_coverage_days(spark):
     assert days[("X", BASE + dt.timedelta(days=4))] == 12.0
     assert ("Y", BASE) not in days and days[("Y", BASE + dt.timedelta(days=4))] == 5.0
     assert len(days) == 5 + 4
+
+
+def test_prefix_max_before_equals_brute_force(spark):
+    from holdwise.operators.sequence import prefix_max_before
+
+    rng = random.Random(4)
+    ids = rng.sample(range(1, 5000), 400)
+    rows = [(rng.randint(1, 3), i, rng.randint(0, 1000)) for i in ids]
+    df = spark.createDataFrame(rows, "k long, id long, v long")
+    got = {r.id: r.m for r in prefix_max_before(df, ["k"], "id", "v", 97, "m").collect()}
+    want = {}
+    for k, i, _ in rows:
+        earlier = [v for k2, i2, v in rows if k2 == k and i2 < i]
+        want[i] = max(earlier) if earlier else None
+    assert got == want
