@@ -292,9 +292,12 @@ def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_to_rebalance(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    parsed = _parsed(spark, data_dir)
-    balance = ledger.ledger_balances(parsed).select(*schemas.BALANCE.fieldNames())
-    price = ledger.ledger_prices(parsed).select(*schemas.PRICE_TABLE.fieldNames())
+    """Whole build from ledger text: load the ledgers into tables, then value and rebalance
+    from the stored balance and price tables (parsed once, not once per consumer)."""
+    out = f"{job_dir(spark, 'ledger_build', data_dir)}/run={new_run_id()}"
+    ledger.load_ledger(spark, read_table(spark, data_dir, "ledger_line"), out, entries_only=True)
+    balance = spark.read.parquet(f"{out}/balance").select(*schemas.BALANCE.fieldNames())
+    price = spark.read.parquet(f"{out}/price").select(*schemas.PRICE_TABLE.fieldNames())
     return rebalance_from(balance, price, _targets(spark, data_dir), config)
 
 
