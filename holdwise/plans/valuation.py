@@ -154,18 +154,28 @@ def fx_daily(price: DataFrame) -> DataFrame:
     )
 
 
+def daily_price_rows_bound(price: DataFrame) -> int:
+    """Upper bound on the rows of the daily price table: commodities x days quoted."""
+    stats = price.agg(
+        F.count_distinct("currency").alias("n"),
+        F.coalesce(F.datediff(F.max("date"), F.min("date")) + 1, F.lit(0)).alias("days"),
+    ).first()
+    return int(stats["n"]) * int(stats["days"])
+
+
 def price_asof(rows: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Attach to each (book_id, date, account, amount_currency) row the newest converted
     quote of its commodity dated on or before the row's date, with no staleness limit.
 
     Quotes are looked up in the daily table; dates past the last quote date use that
-    date's entry, which is the newest quote there is. The daily table has one row per
-    commodity and calendar day, so it is counted first: when the count shows it fits
-    `config.broadcast_max_rows` it is broadcast and the holdings are never shuffled for
-    the lookup; otherwise the lookup is a shuffle join (split by AQE when skewed).
+    date's entry, which is the newest quote there is. The daily table has at most one row
+    per commodity and calendar day of the quote range; when that bound, taken from one
+    aggregate over the quotes, fits `config.broadcast_max_rows`, the table is broadcast
+    and the holdings are never shuffled for the lookup; otherwise the lookup is a shuffle
+    join (split by AQE when skewed).
     """
     fx = fx_daily(price).withColumnRenamed("currency", "_fx_currency").withColumnRenamed("date", "_fx_date")
-    if fx.count() <= config.broadcast_max_rows:
+    if daily_price_rows_bound(price) <= config.broadcast_max_rows:
         fx = F.broadcast(fx)
     lookup = F.least(F.col("date"), _last_price_date(price))
     return rows.join(
