@@ -6,11 +6,14 @@ from holdwise.functions.scalar import (
     business_date,
     classify_asset,
     commodity_alias,
+    exact_amount,
     format_money,
     format_percent,
+    format_quantity,
     is_excluded,
     pascal_case,
     round_half_away,
+    tradable_quantity,
 )
 
 __all__ = [
@@ -19,9 +22,12 @@ __all__ = [
     "business_date",
     "classify_asset",
     "commodity_alias",
+    "exact_amount",
     "format_money",
     "format_percent",
+    "format_quantity",
     "is_excluded",
     "pascal_case",
     "round_half_away",
+    "tradable_quantity",
 ]

@@ -87,3 +87,37 @@ def format_percent(ratio: Column | str, places: int) -> Column:
     pct = F.round(_col(ratio).cast("double") * 100, places)
     pct = F.when(pct == 0, F.lit(0.0)).otherwise(pct)
     return F.when(pct.isNotNull(), F.format_string(f"%.{places}f %%", pct))
+
+
+def exact_amount(text: Column | str) -> Column:
+    """A JSON number or numeric string as an exact DECIMAL(20,8); null when not numeric."""
+    return _col(text).try_cast("decimal(20,8)")
+
+
+def format_quantity(quantity: Column | str, asset: Column | str, kind: str, config: Config) -> Column:
+    """Units as shown in the action table.
+
+    Fractional assets show `config.fractional_display_places` decimals. Otherwise a
+    holding ("holding") is truncated toward zero with ',' separators and a trade ("trade")
+    is rounded half away from zero without separators.
+    """
+    q, places = _col(quantity), config.fractional_display_places
+    fractional = _col(asset).isin(*config.fractional_assets)
+    if kind == "holding":
+        other = F.format_string("%,d", q.cast("long"))
+        frac = F.round(q, places).cast("string")
+    elif kind == "trade":
+        other = F.format_string("%d", F.round(q, 0).cast("long"))
+        frac = F.format_string(f"%.{places}f", F.round(q.cast("double"), places))
+    else:
+        raise ValueError(f"unknown quantity kind {kind!r}")
+    return F.when(q.isNull(), F.lit(None).cast("string")).when(fractional, frac).otherwise(other)
+
+
+def tradable_quantity(quantity: Column | str, asset: Column | str, config: Config) -> Column:
+    """Quantity rounded to tradable units: `fractional_trade_places` for fractional assets,
+    whole units otherwise, half away from zero."""
+    fractional = _col(asset).isin(*config.fractional_assets)
+    return F.when(fractional, round_half_away(quantity, config.fractional_trade_places)).otherwise(
+        round_half_away(quantity, 0)
+    )

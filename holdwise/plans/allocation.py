@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.functions.scalar import is_excluded, round_half_away
+from holdwise.functions.scalar import is_excluded, tradable_quantity
 
 
 def exclude_accounts(latest: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -48,15 +48,24 @@ def total_value(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("book_id").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n_assets"))
 
 
+def attach_total(rollup: DataFrame) -> DataFrame:
+    """Add each book's total over all its held assets to every asset row."""
+    return rollup.join(total_value(rollup).select("book_id", "total"), "book_id")
+
+
+def join_targets(df: DataFrame, targets: DataFrame) -> DataFrame:
+    """Keep rows whose (book_id, asset) has a target, adding target and rank; assets
+    compare as exact text, and targets nobody holds give no row."""
+    return df.join(targets.select("book_id", "asset", "target", "rank"), ["book_id", "asset"])
+
+
 def rebalance(rollup: DataFrame, targets: DataFrame) -> DataFrame:
     """Drift from target and the value and units to trade, per book and targeted held asset.
 
+    The total is attached before targets are joined, so untargeted holdings count in it.
     Ratios are doubles; a zero divisor gives null rather than an error or infinity.
     """
-    totals = total_value(rollup).select("book_id", "total")
-    joined = rollup.join(targets.select("book_id", "asset", "target", "rank"), ["book_id", "asset"]).join(
-        totals, "book_id"
-    )
+    joined = join_targets(attach_total(rollup), targets)
     total = F.col("total").cast("double")
     value = F.col("value").cast("double")
     target_value = F.col("target") * total
@@ -92,10 +101,7 @@ def trade_action(rebalanced: DataFrame, config: Config = DEFAULT_CONFIG) -> Data
 
 def trade_value(rebalanced: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Absolute base-currency cost of each non-cash trade once rounded to tradable units."""
-    fractional = F.col("asset").isin(*config.fractional_assets)
-    rounded = F.when(fractional, round_half_away("change_amount", config.fractional_trade_places)).otherwise(
-        round_half_away("change_amount", 0)
-    )
+    rounded = tradable_quantity("change_amount", "asset", config)
     return rebalanced.where(F.col("asset") != F.lit(config.cash_asset)).select(
         "book_id",
         "asset",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.functions.scalar import format_money, format_percent
+from holdwise.functions.scalar import format_money, format_percent, format_quantity
 
 
 def report_total(rebalanced: DataFrame) -> DataFrame:
@@ -32,19 +32,12 @@ def report_drift(rebalanced: DataFrame) -> DataFrame:
 
 def report_actions(rebalanced: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Rebalancing table: six display strings per targeted holding, largest drift first."""
-    fractional = F.col("asset").isin(*config.fractional_assets)
-    places = config.fractional_display_places
     units = F.round(F.try_divide(F.col("value"), F.col("price_base")), 6)
-    amount = F.when(units.isNull(), F.lit(None).cast("string")).when(
-        fractional, F.round(units, places).cast("string")
-    ).otherwise(F.format_string("%,d", units.cast("long")))
-    qty = F.abs(F.col("change_amount"))
-    qty_text = F.when(fractional, F.format_string(f"%.{places}f", F.round(qty, places))).otherwise(
-        F.format_string("%d", F.round(qty, 0).cast("long"))
-    )
+    amount = format_quantity(units, "asset", "holding", config)
+    qty_text = format_quantity(F.abs(F.col("change_amount")), "asset", "trade", config)
     side = F.when(F.col("change") > 0, "Buy").otherwise("Sell")
     action = F.when(F.col("asset") == F.lit(config.cash_asset), F.lit("")).when(
-        qty.isNotNull(), F.concat_ws(" ", side, qty_text, F.col("asset"))
+        qty_text.isNotNull(), F.concat_ws(" ", side, qty_text, F.col("asset"))
     )
     w = Window.partitionBy("book_id").orderBy(F.abs("change").desc_nulls_last(), F.col("asset"))
     return rebalanced.select(
