@@ -46,6 +46,9 @@ class Config:
     broadcast_max_rows: int = 2_000_000
     # Consecutive entry ids per block when a running value over an account is split up.
     id_block_width: int = 1 << 16
+    # Hash buckets of book_id used to partition streaming stores, so a micro-batch reads
+    # back only the buckets of the books it touched.
+    book_buckets: int = 64
 
     def prefix(self, source: str) -> str:
         return dict(self.account_prefixes)[source]

@@ -1,22 +1,23 @@
 """Keep the three published tables current as balance entries arrive.
 
-Each micro-batch appends its entries to the balance store, then recomputes the derived
-rows of only the books it touched, from all their stored entries, and publishes a new
-version: the previous version's rows of untouched books plus the recomputed ones. Books
+Each micro-batch appends its entries to the balance store (partitioned by batch and book
+bucket), then recomputes the derived rows of only the books it touched, reading back only
+their buckets, and publishes a new version: the previous version's rows of untouched
+books plus the recomputed ones. Books
 never affect each other, so the result equals a full rebuild whatever the arrival order,
 and back-dated entries are absorbed because a touched book is recomputed whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise import schemas
 from holdwise.config import DEFAULT_CONFIG, Config
 from holdwise.plans import allocation, valuation
 from holdwise.sources.published import commit_version, read_published, write_version
-from holdwise.streaming.state import init_table, read_all, run_available, write_batch
+from holdwise.streaming.state import run_available
 
 TABLES = ("valued_balance", "latest_balance", "rebalance")
 
@@ -25,23 +26,33 @@ def _version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
+def book_bucket(config: Config) -> Column:
+    return F.pmod(F.xxhash64("book_id"), F.lit(config.book_buckets)).cast("int")
+
+
 class RefreshStream:
+    """foreachBatch handler: store entries by (batch, book bucket), recompute touched books."""
+
     def __init__(self, spark: SparkSession, root: str, price: DataFrame, targets: DataFrame, config: Config):
         self.root = root
         self.price = price
         self.targets = targets
         self.config = config
-        init_table(spark, f"{root}/balance_store", schemas.BALANCE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = f"{self.root}/balance_store"
-        write_batch(batch.select(*schemas.BALANCE.fieldNames()), store, batch_id)
+        rows = batch.select(*schemas.BALANCE.fieldNames()).withColumn("book_bucket", book_bucket(self.config))
+        rows.write.mode("overwrite").partitionBy("book_bucket").parquet(f"{store}/batch_id={batch_id}")
+        # At most `book_buckets` small integers: the partitions this batch can affect.
+        buckets = [r[0] for r in rows.select("book_bucket").distinct().collect()]
+        if not buckets:
+            return
         touched = batch.select("book_id").distinct()
         entries = (
             spark.read.parquet(store)
-            .where(F.col("batch_id") <= batch_id)
-            .drop("batch_id")
+            .where((F.col("batch_id") <= batch_id) & F.col("book_bucket").isin(buckets))
+            .drop("batch_id", "book_bucket")
             .join(touched, "book_id", "left_semi")
         )
         fresh = {
@@ -93,4 +104,4 @@ def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stored_balance(spark: SparkSession, root: str) -> DataFrame:
-    return read_all(spark, f"{root}/balance_store")
+    return spark.read.parquet(f"{root}/balance_store").drop("batch_id", "book_bucket")
