@@ -3,7 +3,6 @@ redeliveries and restarts."""
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from holdwise import queries
