@@ -31,7 +31,7 @@ def broker_holdings_balances(payload: DataFrame, config: Config = DEFAULT_CONFIG
 
 
 def ingest(spark: SparkSession, payload: DataFrame, out: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Whole ingest job over deduplicated responses.
+    """Whole ingest job over landed responses (redelivered copies count once).
 
     Writes, under `out`: `responses` (every decoded response, the lineage cut), `report`
     (outcome per response), `quarantine` (failed responses with their reason and body),
@@ -40,10 +40,13 @@ def ingest(spark: SparkSession, payload: DataFrame, out: str, config: Config = D
     parse_responses(payload, config).write.mode("overwrite").parquet(f"{out}/responses")
     responses = spark.read.parquet(f"{out}/responses")
     report_of(responses).write.mode("overwrite").parquet(f"{out}/report")
-    failed = responses.where(F.col("status") == "failed").select("payload_id", "source", "reason")
-    failed.join(payload.select("payload_id", "body"), "payload_id").write.mode("overwrite").parquet(
-        f"{out}/quarantine"
+    failed = responses.where(F.col("status") == "failed").select("payload_id", "reason")
+    bodies = (
+        payload.join(failed.select("payload_id"), "payload_id", "left_semi")
+        .select("payload_id", "source", "body")
+        .dropDuplicates(["payload_id"])
     )
+    bodies.join(failed, "payload_id").write.mode("overwrite").parquet(f"{out}/quarantine")
     balances = balances_of(responses)
     balances.write.mode("append").parquet(f"{out}/balance_store")
     return balances

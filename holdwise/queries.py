@@ -329,8 +329,11 @@ def _payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_date(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     from holdwise.functions.scalar import business_date as business_date_expr
 
-    return _payload(spark, data_dir).select(
-        "payload_id", "captured_at", business_date_expr("captured_at", config.timezone).alias("date")
+    return (
+        _payload(spark, data_dir)
+        .select("payload_id", "captured_at")
+        .dropDuplicates(["payload_id"])
+        .withColumn("date", business_date_expr("captured_at", config.timezone))
     )
 
 
@@ -356,6 +359,7 @@ def first_active_portfolio(spark: SparkSession, data_dir: str, config: Config =
         payloads.first_active_portfolio(_payload(spark, data_dir), config)
         .where("status = 'ok'")
         .select("payload_id", "book_id", "captured_at", "date", "active_ref")
+        .dropDuplicates(["payload_id"])
     )
 
 

@@ -15,11 +15,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Captured responses with redelivered copies removed: one row per payload_id.
-
-    Copies share their payload_id and are identical, so any one of them stands for all.
-    """
-    return read_table(spark, data_dir, "payload").dropDuplicates(["payload_id"])
+    """Captured responses as landed. Redelivered copies share their payload_id and are
+    identical; consumers count each payload_id once after decoding (see
+    `holdwise.sources.payloads.parse_responses`)."""
+    return read_table(spark, data_dir, "payload")
 
 
 @dataclass(frozen=True)
