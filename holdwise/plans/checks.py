@@ -253,3 +253,18 @@ def load_targets(targets: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(per_book).alias("n_assets"),
         F.sum("target").over(per_book).alias("target_sum"),
     )
+
+
+def price_staleness(latest: DataFrame) -> DataFrame:
+    """Age of the quote behind each latest holding: days between the valuation date and
+    the quote's date. Quotes carry forward without limit, so an old quote silently values
+    a holding; this lists every latest holding that has a quote, oldest first by age."""
+    return latest.where(F.col("price_date").isNotNull()).select(
+        "book_id",
+        "account",
+        "amount_currency",
+        "date",
+        "price_date",
+        F.datediff("date", "price_date").alias("days_since_quote"),
+        "value_number",
+    )

@@ -433,3 +433,7 @@ def stream_refresh(spark: SparkSession, data_dir: str, config: Config = DEFAULT_
         spark, data_dir, root, _price(spark, data_dir), _targets(spark, data_dir), config, file_glob="balance.parquet"
     )
     return stream.published_table(spark, root, "rebalance")
+
+
+def price_staleness(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return checks.price_staleness(_latest(spark, data_dir, config))
