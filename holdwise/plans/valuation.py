@@ -177,12 +177,12 @@ def price_asof(rows: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFI
     fx = fx_daily(price).withColumnRenamed("currency", "_fx_currency").withColumnRenamed("date", "_fx_date")
     if daily_price_rows_bound(price) <= config.broadcast_max_rows:
         fx = F.broadcast(fx)
-    lookup = F.least(F.col("date"), _last_price_date(price))
-    return rows.join(
+    keyed = rows.withColumn("_lookup_date", F.least(F.col("date"), _last_price_date(price)))
+    return keyed.join(
         fx,
-        (rows["amount_currency"] == fx["_fx_currency"]) & (lookup == fx["_fx_date"]),
+        (keyed["amount_currency"] == fx["_fx_currency"]) & (keyed["_lookup_date"] == fx["_fx_date"]),
         "left",
-    ).drop("_fx_currency", "_fx_date")
+    ).drop("_fx_currency", "_fx_date", "_lookup_date")
 
 
 def _valued(rows: DataFrame, price: DataFrame, config: Config) -> DataFrame:
