@@ -27,6 +27,7 @@ def targets(spark, rows, book=1):
     )
 
 
+# A made-up one-book ledger for the test; every name and amount is invented.
 EDGE_BALANCES = [
     (1, D(2024, 1, 1), "Assets:Bank:Everyday", 1000, "AUD"),
     (2, D(2024, 1, 1), "Assets:Broker:ACME", 10, "ACME"),
@@ -124,6 +125,7 @@ def test_future_price_never_changes_past_value(spark, edge_config):
 
 
 def test_demo_last_date_display_strings(spark):
+    # Made-up holdings and quotes for the test, chosen to give known display strings.
     day = D(2024, 12, 1)
     b = balances(
         spark,
