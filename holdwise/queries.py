@@ -9,13 +9,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from holdwise.config import DEFAULT_CONFIG, Config
 from holdwise import schemas
+from holdwise.config import DEFAULT_CONFIG, Config
+from holdwise.functions.scalar import business_date as business_date_expr
 from holdwise.plans import allocation, build, checks, history, ingest, ledger, reports, valuation
-from holdwise.sources import payloads
 from holdwise.session import job_dir, new_run_id
+from holdwise.sources import payloads
 from holdwise.sources.tables import read_inputs, read_payload, read_table
+from holdwise.streaming import ingest as ingest_stream
+from holdwise.streaming import ledger as ledger_stream
+from holdwise.streaming import refresh as refresh_stream
 
 
 def _balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +123,6 @@ def holdings_as_of(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DEFAULT, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
     """Rebalancing as it stood on `as_of`, from entries and quotes dated by then."""
-    from pyspark.sql import functions as F
-
     inputs = read_inputs(spark, data_dir)
     cutoff = F.lit(as_of)
     return rebalance_from(
@@ -327,8 +330,6 @@ def _payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_date(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    from holdwise.functions.scalar import business_date as business_date_expr
-
     return (
         _payload(spark, data_dir)
         .select("payload_id", "captured_at")
@@ -399,40 +400,32 @@ def _stream_root(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def stream_ingest(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Stream the landed responses through the continuous ingest; returns the appended balances."""
-    from holdwise.streaming import ingest as stream
-
     root = _stream_root(spark, "stream_ingest", data_dir)
-    stream.run_ingest_stream(spark, data_dir, root, config, file_glob="payload.parquet")
-    return stream.ingested_balances(spark, root)
+    ingest_stream.run_ingest_stream(spark, data_dir, root, config, file_glob="payload.parquet")
+    return ingest_stream.ingested_balances(spark, root)
 
 
 def stream_ingest_report(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Running ingest counts per source and outcome after streaming the landed responses."""
-    from holdwise.streaming import ingest as stream
-
     root = _stream_root(spark, "stream_ingest", data_dir)
-    stream.run_ingest_stream(spark, data_dir, root, config, file_glob="payload.parquet")
-    return stream.ingest_counts(spark, root)
+    ingest_stream.run_ingest_stream(spark, data_dir, root, config, file_glob="payload.parquet")
+    return ingest_stream.ingest_counts(spark, root)
 
 
 def stream_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger lines through the continuous ledger load; returns the balance rows."""
-    from holdwise.streaming import ledger as stream
-
     root = _stream_root(spark, "stream_ledger", data_dir)
-    stream.run_ledger_stream(spark, data_dir, root, file_glob="ledger_line.parquet")
-    return stream.loaded_balances(spark, root)
+    ledger_stream.run_ledger_stream(spark, data_dir, root, file_glob="ledger_line.parquet")
+    return ledger_stream.loaded_balances(spark, root)
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Stream balance entries through the continuous refresh; returns the published rebalance."""
-    from holdwise.streaming import refresh as stream
-
     root = _stream_root(spark, "stream_refresh", data_dir)
-    stream.run_refresh_stream(
+    refresh_stream.run_refresh_stream(
         spark, data_dir, root, _price(spark, data_dir), _targets(spark, data_dir), config, file_glob="balance.parquet"
     )
-    return stream.published_table(spark, root, "rebalance")
+    return refresh_stream.published_table(spark, root, "rebalance")
 
 
 def price_staleness(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
