@@ -38,14 +38,20 @@ def book_last_date(spine: DataFrame) -> DataFrame:
     return spine.groupBy("book_id").agg(F.max("date").alias("last_date"))
 
 
+def _past_last_balance(balance: DataFrame) -> Column:
+    """The day after the newest balance date of the whole table: an exclusive end no
+    valuation date reaches, so open-ended intervals need no per-book lookup."""
+    return F.date_add(balance.select(F.max("date")).scalar(), 1)
+
+
 def account_date_grid(balance: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Every account paired with every valuation date of its book from its first balance on."""
     spine = date_spine(balance)
-    intervals = account_first_seen(balance).join(book_last_date(spine), "book_id").select(
+    intervals = account_first_seen(balance).select(
         "book_id",
         "account",
         F.col("first_balance_date").alias("_start"),
-        F.date_add("last_date", 1).alias("_end"),
+        _past_last_balance(balance).alias("_end"),
     )
     pairs = range_join(intervals, spine, ["book_id"], "_start", "_end", "date", config.range_bucket_days)
     return pairs.select("book_id", "date", "account")
@@ -62,24 +68,21 @@ def forward_fill(balance: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFra
     """Each account's newest entry carried to every valuation date of its book.
 
     Each daily entry stays current from its date up to the account's next entry date
-    (or past the book's last date); those intervals are range-joined to the book's
-    valuation dates, so the grid is produced directly and never re-sorted.
+    (the newest one has no end); those intervals are range-joined to the book's valuation
+    dates, so the grid is produced directly and never re-sorted, and nothing is joined on
+    book_id alone, which would put a busy book in one task.
     """
     daily = daily_balance(balance)
     spine = date_spine(balance)
     nxt = F.lead("date").over(Window.partitionBy("book_id", "account").orderBy("date"))
-    intervals = (
-        daily.withColumn("_next", nxt)
-        .join(book_last_date(spine), "book_id")
-        .select(
-            "book_id",
-            "account",
-            "amount_number",
-            "amount_currency",
-            "entry_id",
-            F.col("date").alias("_start"),
-            F.coalesce(F.col("_next"), F.date_add("last_date", 1)).alias("_end"),
-        )
+    intervals = daily.select(
+        "book_id",
+        "account",
+        "amount_number",
+        "amount_currency",
+        "entry_id",
+        F.col("date").alias("_start"),
+        F.coalesce(nxt, _past_last_balance(balance)).alias("_end"),
     )
     filled = range_join(intervals, spine, ["book_id"], "_start", "_end", "date", config.range_bucket_days)
     return filled.select("book_id", "date", "account", "amount_number", "amount_currency", "entry_id")
