@@ -6,10 +6,13 @@ from pyspark.sql import SparkSession
 
 # Settings the plans are written for: adaptive execution re-plans joins from runtime
 # sizes (small sides become broadcasts only when measured small) and splits skewed
-# shuffle partitions; the UI stays off.
+# shuffle partitions; the UI stays off. Coalesced partitions may be small: several
+# stages are CPU-bound on little data (38-digit decimal sums, sorts of daily entries),
+# and merging them into one task would leave the other cores idle.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
