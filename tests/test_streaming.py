@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from holdwise import queries
+from holdwise.config import DEFAULT_CONFIG
 from holdwise.sources import payloads
 from holdwise.sources.tables import read_payload, read_table
 from holdwise.streaming import ingest as ingest_stream
@@ -99,3 +100,42 @@ def test_stream_ledger_load_matches_batch(spark, sf_small, tmp_path):
     assert same_rows(
         ledger_stream.loaded_rejects(spark, root), queries.ledger_rejects(spark, sf_small)
     )
+
+
+def test_replayed_refresh_batch_changes_nothing(spark, sf_small, tmp_path):
+    balance = read_table(spark, sf_small, "balance")
+    price = read_table(spark, sf_small, "price")
+    targets = read_table(spark, sf_small, "target_allocation")
+    root = str(tmp_path / "out")
+    handler = refresh_stream.RefreshStream(spark, root, price, targets, DEFAULT_CONFIG)
+    first, second = balance.where(F.col("date") < "2022-01-01"), balance.where(F.col("date") >= "2022-01-01")
+    handler(first, 0)
+    handler(second, 1)
+    once = normalise(refresh_stream.published_table(spark, root, "rebalance").collect())
+    handler(second, 1)  # the same batch delivered again after a failure
+    assert normalise(refresh_stream.published_table(spark, root, "rebalance").collect()) == once
+    assert once == normalise(queries.rebalance(spark, sf_small).collect())
+
+
+def test_refresh_and_ledger_streams_resume_after_stop(spark, sf_small, tmp_path):
+    import shutil
+
+    balance = read_table(spark, sf_small, "balance")
+    lines = read_table(spark, sf_small, "ledger_line").withColumn("_k", F.xxhash64("file", "line_no"))
+    staged_b, staged_l = str(tmp_path / "staged_b"), str(tmp_path / "staged_l")
+    land(balance, staged_b, 3, "id", seed=8)
+    land(lines, staged_l, 3, "_k", seed=9)
+    landing_b, landing_l = tmp_path / "landing_b", tmp_path / "landing_l"
+    landing_b.mkdir()
+    landing_l.mkdir()
+    root_b, root_l = str(tmp_path / "out_b"), str(tmp_path / "out_l")
+    price = read_table(spark, sf_small, "price")
+    targets = read_table(spark, sf_small, "target_allocation")
+    for i in range(3):
+        shutil.copytree(f"{staged_b}/part-{i:03d}", landing_b / f"part-{i:03d}")
+        shutil.copytree(f"{staged_l}/part-{i:03d}", landing_l / f"part-{i:03d}")
+        refresh_stream.run_refresh_stream(spark, str(landing_b), root_b, price, targets)
+        ledger_stream.run_ledger_stream(spark, str(landing_l), root_l)
+    assert same_rows(refresh_stream.published_table(spark, root_b, "rebalance"), queries.rebalance(spark, sf_small))
+    got = ledger_stream.loaded_balances(spark, root_l)
+    assert same_rows(got, queries.ledger_balances(spark, sf_small).drop("id").select(*got.columns))
