@@ -38,6 +38,7 @@ class RefreshStream:
         self.price = price
         self.targets = targets
         self.config = config
+        self._versions: set[str] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -73,13 +74,20 @@ class RefreshStream:
             out.append((name, rows))
         write_version(out, published, _version(batch_id))
         commit_version(spark, published, _version(batch_id), list(TABLES))
+        self._versions.add(_version(batch_id))
 
     def _previous_version(self, spark: SparkSession, batch_id: int) -> str | None:
-        try:
-            manifests = spark.read.schema("version string, tables string").json(f"{self.root}/published/_manifest")
-        except Exception:
-            return None
-        return manifests.where(F.col("version") < _version(batch_id)).select(F.max("version")).first()[0]
+        """Newest published version older than this batch. Versions published by this
+        handler are remembered; the manifests are listed only once after a start."""
+        if self._versions is None:
+            self._versions = set()
+            try:
+                manifests = spark.read.schema("version string, tables string").json(f"{self.root}/published/_manifest")
+                self._versions = {r.version for r in manifests.select("version").distinct().collect()}
+            except Exception:
+                self._versions = set()
+        older = [v for v in self._versions if v < _version(batch_id)]
+        return max(older) if older else None
 
 
 def run_refresh_stream(
