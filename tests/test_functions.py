@@ -80,3 +80,15 @@ def test_classification_and_aliases(spark):
     codes = spark.createDataFrame([("CASH",), ("US CASH",), ("ACME",)], "c string")
     got = [r.k for r in codes.select(commodity_alias("c", DEFAULT_CONFIG.code_aliases).alias("k")).collect()]
     assert got == ["AUD", "USD", "ACME"]
+
+
+def test_pascal_case_matches_python_title_on_generated_names(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "abcxyzABCXYZéÉñÑüÜ0129'-&/ .\t"
+    names = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 24))) for _ in range(400)]
+    df = spark.createDataFrame([(n,) for n in names], "x string")
+    got = [r.r for r in df.select(pascal_case("x").alias("r")).collect()]
+    want = ["".join(word.title() for word in n.split()) for n in names]
+    assert got == want
