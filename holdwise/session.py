@@ -19,8 +19,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "holdwise", **conf: str) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = "local[*]", app_name: str = "holdwise", **conf: str) -> SparkSession:
+    """A session with the recommended settings; `master=None` keeps the one given by
+    spark-submit or the cluster."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
