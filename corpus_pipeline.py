@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.llm.frames import staged
 from holdwise.llm.language import fit_languages, keep_identified
-from holdwise.llm.mixing import apply_mix, mix_sources
+from holdwise.llm.mixing import mix_documents
 from holdwise.llm.near_duplicates import drop_near_duplicates
 from holdwise.llm.packing import pack_documents
 from holdwise.llm.quality import fit_quality, keep_good
@@ -35,7 +35,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return apply_mix(docs, mix_sources(docs))
+    return mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

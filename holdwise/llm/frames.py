@@ -3,7 +3,7 @@ and columns computed from texts in Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from uuid import uuid4
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ def id_remainder(column: str, divisor: int) -> Column:
 
 
 def with_text_scores(
-    frame: DataFrame, function: Callable[[list[str | None]], list[pa.Array]], fields: str
+    frame: DataFrame, function: Callable[[Iterable[str | None]], list[pa.Array]], fields: str
 ) -> DataFrame:
     """`frame` with its `text` column replaced by the columns `fields` (a DDL string) that
     `function` computes from a batch of whole texts. They replace columns of the same name."""
@@ -40,18 +40,18 @@ def with_text_scores(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").to_pylist()
+            texts = (text.as_py() for text in batch.column("text"))
             columns = [batch.column(field.name) for field in kept]
             yield pa.RecordBatch.from_arrays(columns + function(texts), names=names)
 
     return frame.mapInArrow(score, schema)
 
 
-def where_text(frame: DataFrame, function: Callable[[list[str | None]], pa.Array]) -> DataFrame:
+def where_text(frame: DataFrame, function: Callable[[Iterable[str | None]], pa.Array]) -> DataFrame:
     """The rows of `frame` for whose whole texts `function` gives true."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(function(batch.column("text").to_pylist()))
+            yield batch.filter(function(text.as_py() for text in batch.column("text")))
 
     return frame.mapInArrow(choose, frame.schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +64,7 @@ def fit_languages(documents: DataFrame, per_language: int = 600) -> ContextTrees
     return build_trees({lang: (codes[langs == lang], numbers[langs == lang]) for lang in set(langs)})
 
 
-def most_likely(texts: list[str | None], trees: ContextTrees) -> tuple[list[str], list[float]]:
+def most_likely(texts: Iterable[str | None], trees: ContextTrees) -> tuple[list[str], list[float]]:
     """The language of each text and its probability, all languages being equally likely
     beforehand; `und` and 0 for texts without a letter."""
     found, scores = [], []
@@ -88,7 +88,7 @@ def identify_languages(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     nothing was learned. Ties go to the first language by code point.
     """
 
-    def identify(texts: list[str | None]) -> list[pa.Array]:
+    def identify(texts: Iterable[str | None]) -> list[pa.Array]:
         found, scores = most_likely(texts, trees)
         return [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
 

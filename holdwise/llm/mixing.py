@@ -53,7 +53,17 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
     )
 
 
-def mix_sources(
+def _place(seed: int) -> Column:
+    """Where a document stands in the shuffled queue of its source."""
+    return F.xxhash64(F.col("doc_id"), F.lit(seed))
+
+
+def _queue() -> list[Column]:
+    """The source as two columns that are never null."""
+    return [F.coalesce("source", F.lit("")).alias("queue"), F.col("source").isNull().alias("unnamed")]
+
+
+def serve_queues(
     documents: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
@@ -61,32 +71,14 @@ def mix_sources(
     seed: int = 11,
     blocks: int = 4096,
 ) -> DataFrame:
-    """How much of every document the mix takes.
-
-    Reads doc_id, text and source; other columns are ignored. Returns one row per document:
-    doc_id, size (words), source_size, target (its source's) and taken (words the mix takes:
-    0 to `max_repeats` times size). Documents are taken whole. Reruns agree. A null text
-    has size 0, a null source is a source of its own, equal rows are separate documents,
-    and an empty table gives an empty result.
-    """
-    shuffled = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    sized = staged(
-        documents.select(
-            "doc_id",
-            "source",
-            F.coalesce("source", F.lit("")).alias("queue"),
-            F.col("source").isNull().alias("unnamed"),
-            word_count(F.col("text")).alias("size"),
-            shuffled.alias("place"),
-            F.pmod(shuffled, F.lit(blocks)).alias("block"),
-        ),
-        "mix-sizes",
-    )
+    """Every document's queue and place, size, source_size, target, and copies: how often it
+    is served. A queue that reaches its end starts again, up to `max_repeats` times."""
+    place = _place(seed)
+    columns = ["doc_id", "source", *_queue(), word_count(F.col("text")).alias("size"), place.alias("place")]
+    sized = staged(documents.select(*columns, F.pmod(place, F.lit(blocks)).alias("block")), "mix-sizes")
     block_sizes = sized.groupBy("queue", "unnamed", "source", "block").agg(F.sum("size").alias("block_size"))
     source_sizes = block_sizes.groupBy("source").agg(F.sum("block_size").alias("source_size"))
-    targets = source_targets(source_sizes, weights, share, max_repeats).select(
-        F.coalesce("source", F.lit("")).alias("queue"), F.col("source").isNull().alias("unnamed"), "source_size", "target"
-    )
+    targets = source_targets(source_sizes, weights, share, max_repeats).select(*_queue(), "source_size", "target")
     earlier = Window.partitionBy("queue", "unnamed").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         block_sizes.withColumn("served_before", F.coalesce(F.sum("block_size").over(earlier), F.lit(0)))
@@ -96,9 +88,9 @@ def mix_sources(
     within = Window.partitionBy("queue", "unnamed", "block").orderBy("place", "doc_id")
     served = F.col("served_before") + F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, 0))
     queued = staged(
-        sized.join(offsets, ["queue", "unnamed", "block"]).select(
-            "doc_id", "size", "source_size", "target", F.try_divide(served, "target").alias("finish")
-        ),
+        sized.join(offsets, ["queue", "unnamed", "block"])
+        .withColumn("finish", F.try_divide(served, "target"))
+        .drop("source", "served_before"),
         "mix-finish",
     )
     turns = F.array(
@@ -106,8 +98,45 @@ def mix_sources(
     )
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
     last_slice, last_finish = _truncate(queued.select("size", F.explode(turns).alias("finish")), budget, blocks)
-    copies = F.size(F.filter(turns, lambda turn: _in_time(turn, last_slice, last_finish, blocks)))
-    return queued.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"))
+    in_time = F.filter(turns, lambda turn: _in_time(turn, last_slice, last_finish, blocks))
+    return queued.withColumn("copies", F.size(in_time))
+
+
+def mix_sources(documents: DataFrame, **rules) -> DataFrame:
+    """How much of every document the mix takes; `rules` are those of `serve_queues`.
+
+    Reads doc_id, text and source; other columns are ignored. Returns one row per document:
+    doc_id, size (words), source_size, target (its source's) and taken (words the mix takes:
+    size times its copies). Documents are taken whole. Reruns agree. A null text has size 0,
+    a null source is a source of its own, equal rows are separate documents, and an empty
+    table gives an empty result.
+    """
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return serve_queues(documents, **rules).select("doc_id", "size", "source_size", "target", taken)
+
+
+def mix_documents(documents: DataFrame, seed: int = 11, blocks: int = 4096, max_repeats: int = 2, **rules) -> DataFrame:
+    """The documents that the mix takes, with all their columns, each as often as it is taken.
+
+    A queue is served from its start, so each round of it ends at one place, and these few
+    places tell for every document how often it is taken: texts aren't shuffled. Documents
+    without words are left out.
+    """
+    served = serve_queues(documents, seed=seed, blocks=blocks, max_repeats=max_repeats, **rules)
+    at = F.struct("block", "place", "doc_id")
+    ends = [F.max(F.when(F.col("copies") > n, at)).alias(f"end{n}") for n in range(max_repeats)]
+    # a row per source; written, so that Spark knows its size and broadcasts it only if it is small
+    ends = staged(served.where("size > 0").groupBy("queue", "unnamed").agg(*ends), "mix-ends")
+    place = _place(seed)
+    row = documents.where(F.col("text").rlike(WORD)).select(
+        F.struct("*").alias("document"), *_queue(), F.struct(F.pmod(place, F.lit(blocks)), place, "doc_id").alias("at")
+    )
+    copies = sum((F.coalesce(F.col("at") <= F.col(f"end{n}"), F.lit(False)).cast("int") for n in range(max_repeats)), F.lit(0))
+    return (
+        row.join(ends, ["queue", "unnamed"])
+        .select("document", F.explode(F.array_repeat(F.lit(0), copies)))
+        .select("document.*")
+    )
 
 
 def _slice_of(finish: Column, blocks: int) -> Column:
@@ -146,21 +175,3 @@ def _truncate(turns: DataFrame, budget: float, blocks: int) -> tuple[int, float]
         .first()[0]
     )
     return edge["slice"], -1.0 if covered is None else covered
-
-
-def apply_mix(documents: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents that `mixed` takes, each as often as it is taken, with their columns.
-
-    Rows that share a doc_id are all repeated as often as the most taken of them.
-    """
-    copies = (
-        mixed.where("taken > 0")
-        .groupBy("doc_id")
-        .agg(F.max((F.col("taken") / F.col("size")).cast("int")).alias("copies"))
-    )
-    return (
-        documents.select(F.struct("*").alias("document"))
-        .join(copies, F.col("document.doc_id").eqNullSafe(F.col("doc_id")))
-        .select("document", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("document.*")
-    )

@@ -9,11 +9,11 @@ ruled out all members that have too much text of their own to be similar to any
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -29,21 +29,26 @@ ESTIMATE_SLACK = 0.14  # four standard errors of an estimate
 def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, a fingerprint of the shingle set, and its sketch."""
 
-    def sketch(texts: list[str | None]) -> list[pa.Array]:
-        sets = [shingle_set(text, words) for text in texts]
-        return [
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-            pa.array([registers(s).tobytes() for s in sets], pa.binary()),
-        ]
+    def sketch(texts: Iterable[str | None]) -> list[pa.Array]:
+        rows = []
+        for text in texts:
+            shingles = shingle_set(text, words)
+            rows.append((len(shingles), xxh3_128_digest(shingles.tobytes()), registers(shingles).tobytes()))
+        sizes, fingerprints, sketches = zip(*rows, strict=True) if rows else ((), (), ())
+        return [pa.array(sizes, pa.int64()), pa.array(fingerprints, pa.binary()), pa.array(sketches, pa.binary())]
 
     return with_text_scores(documents.select("doc_id", "text"), sketch, "n_shingles long, fingerprint binary, sketch binary")
 
 
+def buckets() -> Column:
+    """The bucket of every band of registers, in order."""
+    bands = (F.substring("sketch", 1 + 2 * BAND * n, 2 * BAND) for n in range(BANDS))
+    return F.array(*[F.xxhash64(band, F.lit(n)) for n, band in enumerate(bands)])
+
+
 def bucket_members(classes: DataFrame) -> DataFrame:
     """The members of all buckets that hold several classes (columns bucket, node, size)."""
-    keys = [F.xxhash64(F.substring("sketch", 1 + 2 * BAND * n, 2 * BAND), F.lit(n)) for n in range(BANDS)]
-    entries = classes.select("node", F.explode(F.array(*keys)).alias("bucket"))
+    entries = classes.select("node", F.explode(buckets()).alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return entries.join(shared, "bucket")
 
@@ -118,9 +123,8 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, fou
         .groupBy("node")
         .agg(F.count(F.lit(1)).alias("own"))
     )
-    bounded = classes.select("node", "n_shingles").join(own, "node", "left").select(
-        "node", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common")
-    )
+    common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    bounded = classes.join(own, "node", "left").select("node", "n_shingles", common.alias("common"), buckets().alias("buckets"))
     ratio = (100 + percent) / percent
     placed = placed.join(bounded, "node").withColumn("largest", F.col("common") * ratio - F.col("n_shingles") + 1e-6)
     smallest = placed.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
@@ -128,11 +132,14 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, fou
     # a bucket matters only while members of different components are left in it
     apart = open_.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(open_.join(apart.select("bucket"), "bucket"), "open")
+    earlier = F.slice("buckets", 1, F.array_position("buckets", F.col("bucket")).cast("int") - 1)
+    open_ = open_.withColumn("earlier", earlier).drop("buckets")
     left, right = open_.alias("l"), open_.alias("r")
     possible = (
         (F.col("l.component") < F.col("r.component"))
         & (F.col("l.largest") >= F.col("r.n_shingles"))
         & (F.col("r.largest") >= F.col("l.n_shingles"))
+        & ~F.arrays_overlap("l.earlier", "r.earlier")  # else an earlier bucket has the pair
     )
     pairs = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & possible)
     return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
@@ -162,7 +169,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     members = staged(bucket_members(classes), "members")
     compared = staged(members.select(F.col("node").alias("doc_id")).distinct(), "compared")
 
-    def shingles(texts: list[str | None]) -> list[pa.Array]:
+    def shingles(texts: Iterable[str | None]) -> list[pa.Array]:
         return [pa.array([shingle_set(text, words).tobytes() for text in texts], pa.binary())]
 
     texts = documents.select("doc_id", "text").join(compared, "doc_id")

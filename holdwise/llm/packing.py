@@ -22,7 +22,7 @@ from holdwise.llm.frames import staged
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, open boolean"
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit numbers
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 PIECES_AT_ONCE = 2_000
 SECOND_PASS = 1 << 62  # added to sequence ids of merged windows
 MERGED_AT_ONCE = 1 << 24  # tokens left open that one task merges

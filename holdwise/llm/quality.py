@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from operator import eq
 
 import numpy as np
@@ -58,9 +59,8 @@ def text_statistics(text: str | None) -> list[float]:
     ]
 
 
-def statistics_table(texts: list[str | None]) -> np.ndarray:
-    width = len(BYTE_CLASSES) + 10
-    return np.array([text_statistics(t) for t in texts], dtype=np.float64).reshape(len(texts), width)
+def statistics_table(texts: Iterable[str | None]) -> np.ndarray:
+    return np.array([text_statistics(t) for t in texts], dtype=np.float64).reshape(-1, len(BYTE_CLASSES) + 10)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> Trees:
@@ -81,7 +81,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -
     # no more than `sample` rows of two numbers, so the broadcast is bounded
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
 
-    def statistics(texts: list[str | None]) -> list[pa.Array]:
+    def statistics(texts: Iterable[str | None]) -> list[pa.Array]:
         return [pa.array(list(statistics_table(texts)), pa.list_(pa.float64()))]
 
     rows = with_text_scores(texts, statistics, "statistics array<double>").toArrow()
@@ -104,7 +104,7 @@ def score_quality(documents: DataFrame, trees: Trees, threshold: float = 0.7) ->
     other, repeated rows alike.
     """
 
-    def score(texts: list[str | None]) -> list[pa.Array]:
+    def score(texts: Iterable[str | None]) -> list[pa.Array]:
         return [pa.array(trees.probability(statistics_table(texts)), pa.float64())]
 
     return (
