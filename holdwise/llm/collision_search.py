@@ -48,8 +48,9 @@ class SortedProjections:
         return bitmaps.add_up([[b[n] ^ b[m] for b, n, m in zip(self.below, last.tolist(), first.tolist(), strict=True)]])
 
     def candidates(self, query: np.ndarray, needed: int, threshold: int, step: int) -> tuple[np.ndarray, int]:
-        """The vectors that collide at least `threshold` times in the narrowest windows where
-        `needed` vectors do, and the step of that width. `step` is where to start looking."""
+        """The vectors that collide at least `threshold` times in windows narrow enough that
+        few more than `needed` vectors do, and the step of that width. `step` is where to
+        start looking."""
         projected = query @ self.directions
 
         def frequent(step: int) -> np.ndarray:
@@ -57,7 +58,7 @@ class SortedProjections:
             return bitmaps.at_least(counts, threshold, self.every)
 
         found = frequent(step)
-        if bitmaps.count(found) >= needed:
+        if bitmaps.count(found) > 1.5 * needed:
             while step and bitmaps.count(narrower := frequent(step - 1)) >= needed:
                 found, step = narrower, step - 1
         else:
