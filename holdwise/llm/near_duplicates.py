@@ -3,8 +3,8 @@
 Documents with equal sets form one class, and one document stands for it. Bands of SetSketch
 registers bring similar ones into common buckets. In each bucket the others are compared with
 its most central member: first by the likelihood of their sketches, then exactly. Buckets
-whose members are then still apart are searched for further links, after an exact bound has
-ruled out all members that have too much text of their own to be similar to any other.
+whose members are then still apart are compared exactly, in blocks, after a bound has ruled
+out all members that have too much text of their own to be similar to any other.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -24,6 +24,8 @@ from holdwise.llm.set_sketch import REGISTERS, estimate_similarity, registers, s
 BAND = 5  # registers in a band: sets of similarity 0.8 share one of 28 with probability 0.99998
 BANDS = REGISTERS // BAND
 ESTIMATE_SLACK = 0.14  # four standard errors of an estimate
+SHINGLES_PER_BLOCK, MEMBERS_PER_BLOCK = 1 << 16, 256  # a longer set is a block of its own
+COLUMNS_AT_ONCE = 4_096
 
 
 def sketch_documents(documents: DataFrame, words: int) -> DataFrame:
@@ -95,12 +97,13 @@ def similar_pairs(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent
     return pairs.mapInArrow(exact, "a long, b long")
 
 
-def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs in common buckets that could still be similar and lie in different components.
+def remaining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links between different components in the same bucket, at least one for any two that
+    have any.
 
     Shingles that no other set in such a bucket has can't be shared. So a set of n shingles,
     s of them not its own, is similar only to sets of at most s * (100 + percent) / percent - n
-    shingles, and two sets only if both have enough shingles to share.
+    shingles. The sets that this leaves in a bucket are compared exactly, block by block.
     """
     placed = members.select("bucket", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
@@ -124,7 +127,7 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, fou
         .agg(F.count(F.lit(1)).alias("own"))
     )
     common = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    bounded = classes.join(own, "node", "left").select("node", "n_shingles", common.alias("common"), buckets().alias("buckets"))
+    bounded = classes.join(own, "node", "left").select("node", "n_shingles", common.alias("common"))
     ratio = (100 + percent) / percent
     placed = placed.join(bounded, "node").withColumn("largest", F.col("common") * ratio - F.col("n_shingles") + 1e-6)
     smallest = placed.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
@@ -132,17 +135,43 @@ def remaining_pairs(members: DataFrame, classes: DataFrame, sets: DataFrame, fou
     # a bucket matters only while members of different components are left in it
     apart = open_.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(open_.join(apart.select("bucket"), "bucket"), "open")
-    earlier = F.slice("buckets", 1, F.array_position("buckets", F.col("bucket")).cast("int") - 1)
-    open_ = open_.withColumn("earlier", earlier).drop("buckets")
-    left, right = open_.alias("l"), open_.alias("r")
-    possible = (
-        (F.col("l.component") < F.col("r.component"))
-        & (F.col("l.largest") >= F.col("r.n_shingles"))
-        & (F.col("r.largest") >= F.col("l.n_shingles"))
-        & ~F.arrays_overlap("l.earlier", "r.earlier")  # else an earlier bucket has the pair
+    # every two blocks of a bucket's members meet in one cell
+    weight = F.greatest("n_shingles", F.lit(SHINGLES_PER_BLOCK // MEMBERS_PER_BLOCK))
+    running = F.sum(weight).over(Window.partitionBy("bucket").orderBy("node"))
+    blocks = open_.withColumn("block", F.floor(running / SHINGLES_PER_BLOCK))
+    last = blocks.groupBy("bucket").agg(F.max("block").alias("last"))
+    cells = (
+        blocks.join(last, "bucket")
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
+        .select("bucket", "node", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     )
-    pairs = left.join(right, (F.col("l.bucket") == F.col("r.bucket")) & possible)
-    return pairs.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        nodes, components = cell["node"].to_numpy(), cell["component"].to_numpy()
+        left, right = linked_sets([np.frombuffer(s.as_py(), np.uint64) for s in cell["shingles"]], percent)
+        apart = components[left] < components[right]
+        left, right = left[apart], right[apart]
+        # one link joins two components for good
+        _, first = np.unique(np.stack([components[left], components[right]]), axis=1, return_index=True)
+        return pa.table({"a": nodes[left[first]], "b": nodes[right[first]]})
+
+    return cells.join(sets, "node").groupBy("bucket", "x", "y").applyInArrow(compare, "a long, b long")
+
+
+def linked_sets(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ordered pairs of `sets`, as two arrays of places, with a similarity of `percent` or more."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = uses[column] > 1
+    owner, column = owner[common], (np.cumsum(uses > 1) - 1)[column[common]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column.max(initial=-1)) + 1, COLUMNS_AT_ONCE):
+        here = (column >= start) & (column < start + COLUMNS_AT_ONCE)
+        holds = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
+        holds[owner[here], column[here] - start] = 1
+        shared += holds @ holds.T
+    return np.nonzero(100 * shared >= percent * (sizes[:, None] + sizes - shared))
 
 
 def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -178,7 +207,7 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     )
     links = staged(similar_pairs(central_pairs(members), classes, sets, percent), "similar")
     found = connected_components(links)
-    more = staged(similar_pairs(remaining_pairs(members, classes, sets, found, percent), classes, sets, percent), "similar")
+    more = staged(remaining_links(members, classes, sets, found, percent), "similar")
     if not more.isEmpty():
         found = connected_components(links.union(more))
     copies = classes.where("copies > 1").select("fingerprint", F.col("node").alias("first"))
