@@ -22,7 +22,7 @@ from holdwise.llm.frames import staged
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, open boolean"
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit numbers
-CACHED_WORDS = 150_000
+CACHED_WORDS = 200_000
 PIECES_AT_ONCE = 2_000
 SECOND_PASS = 1 << 62  # added to sequence ids of merged windows
 MERGED_AT_ONCE = 1 << 24  # tokens left open that one task merges
@@ -53,17 +53,23 @@ def _tokenizer(path: str):
 
 class Encoder:
     """Ids of whole texts. The tokenizer never joins text across blanks and line ends, so
-    words are encoded once and then looked up."""
+    words are encoded once and then looked up. When too many are known, those not used since
+    the time before are forgotten."""
 
     def __init__(self, path: str, end_id: int):
         self.path, self.end = path, end_id.to_bytes(ID_BYTES, "little")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        if new := list({word for word in words if word not in self.known}):
+            self.known, self.older = {}, self.known
+        new = {word for word in words if word not in self.known}
+        if again := new & self.older.keys():
+            self.known.update((word, self.older[word]) for word in again)
+            new -= again
+        if new := list(new):
             encoded = _tokenizer(self.path).encode_batch(new, add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
         return b"".join(map(self.known.__getitem__, words)) + self.end
