@@ -40,7 +40,9 @@ def commodity_alias(code: Column | str, aliases: tuple[tuple[str, str], ...]) ->
 
 def business_date(ts: Column | str, zone: str) -> Column:
     """Calendar day of an instant in `zone`, whatever the session time zone."""
-    return F.to_date(F.convert_timezone(None, F.lit(zone), _col(ts)))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
 
 
 def ascii_lower(c: Column | str) -> Column:

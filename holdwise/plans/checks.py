@@ -242,14 +242,13 @@ def load_targets(targets: DataFrame) -> DataFrame:
     """Target weights with per-book counts; fails if a (book, asset) pair repeats."""
     per_book = Window.partitionBy("book_id")
     repeats = F.count(F.lit(1)).over(Window.partitionBy("book_id", "asset"))
-    checked = F.when(
-        repeats > 1, F.raise_error(F.lit("target_allocation repeats a (book_id, asset) pair"))
-    ).otherwise(F.col("rank"))
-    return targets.select(
+    failure = F.raise_error(F.lit("target_allocation repeats a (book_id, asset) pair")).cast("boolean")
+    # as a filter, the check also runs when no column of the result is used
+    return targets.withColumn("repeats", repeats).where(F.when(F.col("repeats") > 1, failure).otherwise(True)).select(
         "book_id",
         "asset",
         "target",
-        checked.cast("int").alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
         F.count(F.lit(1)).over(per_book).alias("n_assets"),
         F.sum("target").over(per_book).alias("target_sum"),
     )
@@ -258,7 +257,7 @@ def load_targets(targets: DataFrame) -> DataFrame:
 def price_staleness(latest: DataFrame) -> DataFrame:
     """Age of the quote behind each latest holding: days between the valuation date and
     the quote's date. Quotes carry forward without limit, so an old quote silently values
-    a holding; this lists every latest holding that has a quote, oldest first by age."""
+    a holding; this lists every latest holding that has a quote."""
     return latest.where(F.col("price_date").isNotNull()).select(
         "book_id",
         "account",
@@ -268,3 +267,19 @@ def price_staleness(latest: DataFrame) -> DataFrame:
         F.datediff("date", "price_date").alias("days_since_quote"),
         "value_number",
     )
+
+
+def target_weight_check(targets: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Books whose target weights do not sum to 1, with the factor that makes them do so."""
+    total = F.col("target_sum")
+    finite = total.isNotNull() & ~F.isnan(total) & (F.abs(total) != float("inf"))
+    return (
+        targets.groupBy("book_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_assets"),
+            F.count_if(F.col("target").isNull()).alias("n_null"),
+            F.sum("target").alias("target_sum"),
+        )
+        .where(~finite | (F.abs(total - 1) > tolerance))
+        .withColumn("factor", F.when(finite & (F.abs(total) > tolerance), F.try_divide(F.lit(1.0), total)))
+    )

@@ -261,6 +261,10 @@ def load_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.load_targets(_targets(spark, data_dir))
 
 
+def target_weight_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.target_weight_check(_targets(spark, data_dir))
+
+
 # Ledger ----------------------------------------------------------------------------------
 
 
@@ -284,6 +288,10 @@ def ledger_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_accounts(_parsed(spark, data_dir))
 
 
+def ledger_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ledger.ledger_check(_parsed(spark, data_dir))
+
+
 def ledger_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_rejects(_parsed(spark, data_dir))
 
@@ -354,10 +362,10 @@ def ingest_broker_holdings(spark: SparkSession, data_dir: str, config: Config =
     return ingest.broker_holdings_balances(_payload(spark, data_dir), config)
 
 
-def first_active_portfolio(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def active_trading_account(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Active broker portfolio named by each successful portfolio list."""
     return (
-        payloads.first_active_portfolio(_payload(spark, data_dir), config)
+        payloads.active_trading_account(_payload(spark, data_dir), config)
         .where("status = 'ok'")
         .select("payload_id", "book_id", "captured_at", "date", "active_ref")
         .dropDuplicates(["payload_id"])

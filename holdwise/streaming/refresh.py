@@ -10,6 +10,7 @@ and back-dated entries are absorbed because a touched book is recomputed whole.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,15 +81,21 @@ class RefreshStream:
         """Newest published version older than this batch. Versions published by this
         handler are remembered; the manifests are listed only once after a start."""
         if self._versions is None:
-            self._versions = set()
-            try:
-                manifests = spark.read.schema("version string, tables string").json(f"{self.root}/published/_manifest")
-                self._versions = {r.version for r in manifests.select("version").distinct().collect()}
-            except Exception:
-                self._versions = set()
+            self._versions = self._published_versions(spark)
         older = [v for v in self._versions if v < _version(batch_id)]
         return max(older) if older else None
 
+    def _published_versions(self, spark: SparkSession) -> set[str]:
+        """Versions named by the manifests; none before the first publication. Any other
+        failure to read them fails the batch, which must not publish without the rest."""
+        try:
+            manifests = spark.read.schema("version string, tables string").json(f"{self.root}/published/_manifest")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return set()
+        return {r.version for r in manifests.select("version").distinct().collect()}
+
 
 def run_refresh_stream(
     spark: SparkSession,

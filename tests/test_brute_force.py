@@ -31,11 +31,11 @@ def _active(body):
     return None
 
 
-def test_first_active_portfolio(spark, sf_small):
+def test_active_trading_account(spark, sf_small):
     rows = read_payload(spark, sf_small).where("source = 'broker_portfolios'").collect()
     want = {r.payload_id: _active(r.body) for r in rows}
     want = {k: v for k, v in want.items() if v is not None}
-    got = {r.payload_id: r.active_ref for r in queries.first_active_portfolio(spark, sf_small).collect()}
+    got = {r.payload_id: r.active_ref for r in queries.active_trading_account(spark, sf_small).collect()}
     assert got == want
 
 

@@ -124,51 +124,45 @@ def test_future_price_never_changes_past_value(spark, edge_config):
     assert base.exceptAll(again).count() == 0 and again.exceptAll(base).count() == 0
 
 
-def test_demo_last_date_display_strings(spark):
-    # Made-up holdings and quotes for the test, chosen to give known display strings.
-    day = D(2024, 12, 1)
+def test_display_strings_of_one_book(spark):
+    # Holdings, quotes and targets are made up for the test. Values: BTC 45,555.55,
+    # FUND 20,727.00, ACME 12 * 51.3 * 1.61 = 991.12, cash 30,123.45; total 97,397.12.
+    day = D(2024, 3, 29)
     b = balances(
         spark,
         [
-            (1, day, "Assets:Wallet:BTC", 0.328, "BTC"),
-            (2, day, "Assets:Bank:Cash", 7317, "AUD"),
-            (3, day, "Assets:Broker:VDHG", 1374, "VDHG"),
-            (4, day, "Assets:Broker:AAPL", 8, "AAPL"),
-            (5, day, "Assets:Broker:NET", 16, "NET"),
-            (6, day, "Assets:Broker:AMZN", 8, "AMZN"),
+            (1, day, "Assets:Vault:Coins", 0.45, "BTC"),
+            (2, day, "Assets:Bank:Everyday", 30123.45, "AUD"),
+            (3, day, "Assets:Broker:FUND", 210, "FUND"),
+            (4, day, "Assets:Broker:ACME", 12, "ACME"),
         ],
     )
     p = prices(
         spark,
         [
-            (1, D(2024, 11, 1), "USD", 1.55, "AUD"),
-            (2, D(2024, 11, 1), "AAPL", 170.33, "USD"),
-            (3, D(2024, 11, 1), "NET", 87.4, "USD"),
-            (4, D(2024, 11, 1), "AMZN", 175, "USD"),
-            (5, D(2024, 11, 20), "USD", 1.52, "AUD"),
-            (6, day, "VDHG", 66.37, "AUD"),
-            (7, day, "BTC", 147810.94, "AUD"),
+            (1, D(2024, 3, 1), "USD", 1.61, "AUD"),
+            (2, D(2024, 3, 4), "ACME", 51.3, "USD"),
+            (3, D(2024, 3, 28), "USD", 1.7, "AUD"),
+            (4, day, "FUND", 98.7, "AUD"),
+            (5, day, "BTC", 101234.56, "AUD"),
         ],
     )
-    t = targets(spark, [("BTC", 0.2), ("Cash", 0.1), ("VDHG", 0.64), ("AAPL", 0.02), ("NET", 0.02), ("AMZN", 0.02)])
+    t = targets(spark, [("BTC", 0.4), ("Cash", 0.31), ("FUND", 0.27), ("ACME", 0.02)])
     reb = allocation.rebalance(allocation.asset_rollup(valuation.latest_balance(b, p)), t)
-    assert reports.report_total(reb).first().total_text == "$153,440"
+    assert reports.report_total(reb).first().total_text == "$97,397"
     rows = {r.asset: r for r in reports.report_actions(reb).collect()}
-    assert [a for a, _ in sorted(((a, r.position) for a, r in rows.items()), key=lambda x: x[1])] == [
-        "BTC", "Cash", "VDHG", "AAPL", "NET", "AMZN",
-    ]
+    assert sorted(rows, key=lambda a: rows[a].position) == ["BTC", "FUND", "ACME", "Cash"]
     btc = rows["BTC"]
     assert (btc.amount, btc.target_text, btc.actual_text, btc.change_text, btc.action) == (
-        "0.3280", "20 %", "31.6 % ($48,481)", "-11.6 % ($-17,793)", "Sell 0.1204 BTC",
+        "0.4500", "40 %", "46.8 % ($45,555)", "-6.8 % ($-6,596)", "Sell 0.0652 BTC",
     )
-    assert rows["VDHG"].amount == "1,374" and rows["VDHG"].action == "Buy 106 VDHG"
-    assert rows["AAPL"].action == "Buy 4 AAPL" and rows["NET"].action == "Buy 7 NET"
-    assert rows["AMZN"].action == "Buy 3 AMZN" and rows["Cash"].action == ""
+    assert rows["FUND"].amount == "210" and rows["FUND"].action == "Buy 56 FUND"
+    assert rows["ACME"].action == "Buy 12 ACME" and rows["Cash"].action == ""
     drift = {r.asset: r for r in reports.report_drift(reb).collect()}
-    assert drift["BTC"].label == "-11.6 %" and not drift["BTC"].underweight
-    assert drift["Cash"].position == 1
+    assert drift["BTC"].label == "-6.8 %" and not drift["BTC"].underweight
+    assert drift["FUND"].position == 1
     value = {r.asset: r for r in allocation.trade_value(reb).collect()}
-    assert value["BTC"].rounded_quantity == pytest.approx(-0.12038)
+    assert value["BTC"].rounded_quantity == pytest.approx(-0.06516)
 
 
 def test_change_value_sums_to_zero_when_targets_cover_holdings(spark):
