@@ -69,11 +69,26 @@ class Encoder:
         if again := new & self.older.keys():
             self.known.update((word, self.older[word]) for word in again)
             new -= again
-        if new := list(new):
-            encoded = _tokenizer(self.path).encode_batch(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
+        if new:
+            self.known.update(self._encode(list(new)))
         return b"".join(map(self.known.__getitem__, words)) + self.end
 
+    def _encode(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of each word. One call for all is much faster than one for each; the
+        places where ids start in the joined text tell whose they are."""
+        encoded = _tokenizer(self.path).encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        starts = np.array([start for start, _ in encoded.offsets], np.int64)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        cuts = [0, *(ID_BYTES * np.searchsorted(starts, ends)).tolist()]
+        return ((word, ids[first:last]) for word, first, last in zip(words, cuts, cuts[1:], strict=False))
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> Encoder:
+    """One for all tasks of a Python worker, so that words known to one help the next."""
+    return Encoder(path, end_id)
+
 
 def pack_online(pieces: Iterable[Piece], length: int, windows: int, most_padding: int) -> Iterator[tuple[bool, list[Piece]]]:
     """Windows of at most `length` ids as lists of pieces, each with whether it is still open.
@@ -179,7 +194,7 @@ def pack_documents(
     """
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer, end_id)
+        encode = _encoder(tokenizer, end_id)
 
         def pieces() -> Iterator[Piece]:
             for batch in batches:
