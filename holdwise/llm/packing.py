@@ -65,7 +65,7 @@ class Encoder:
         words = (text or "").replace("\n", " ").split(" ")
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
-        new = {word for word in words if word not in self.known}
+        new = set(words).difference(self.known)
         if again := new & self.older.keys():
             self.known.update((word, self.older[word]) for word in again)
             new -= again
