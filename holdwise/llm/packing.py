@@ -22,7 +22,6 @@ from holdwise.llm.frames import staged
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, open boolean"
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit numbers
-CACHED_WORDS = 200_000
 PIECES_AT_ONCE = 2_000
 SECOND_PASS = 1 << 62  # added to sequence ids of merged windows
 MERGED_AT_ONCE = 1 << 24  # tokens left open that one task merges
@@ -53,17 +52,17 @@ def _tokenizer(path: str):
 
 class Encoder:
     """Ids of whole texts. The tokenizer never joins text across blanks and line ends, so
-    words are encoded once and then looked up. When too many are known, those not used since
-    the time before are forgotten."""
+    words are encoded once and then looked up. When more than `cached_words` are known, those
+    not used since the time before are forgotten."""
 
-    def __init__(self, path: str, end_id: int):
-        self.path, self.end = path, end_id.to_bytes(ID_BYTES, "little")
+    def __init__(self, path: str, end_id: int, cached_words: int):
+        self.path, self.end, self.cached_words = path, end_id.to_bytes(ID_BYTES, "little"), cached_words
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def __call__(self, text: str | None) -> bytes:
         words = (text or "").replace("\n", " ").split(" ")
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known, self.older = {}, self.known
         new = set(words).difference(self.known)
         if again := new & self.older.keys():
@@ -85,9 +84,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(path: str, end_id: int) -> Encoder:
+def _encoder(path: str, end_id: int, cached_words: int) -> Encoder:
     """One for all tasks of a Python worker, so that words known to one help the next."""
-    return Encoder(path, end_id)
+    return Encoder(path, end_id, cached_words)
 
 
 def pack_online(pieces: Iterable[Piece], length: int, windows: int, most_padding: int) -> Iterator[tuple[bool, list[Piece]]]:
@@ -182,6 +181,7 @@ def pack_documents(
     length: int = 4096,
     windows: int = 32,
     most_padding: int = 64,
+    cached_words: int = 600_000,
 ) -> DataFrame:
     """Pack all documents into windows of `length` ids of the tokenizer file `tokenizer`.
 
@@ -191,10 +191,13 @@ def pack_documents(
     ids with the end), sequence_id, offset (position in its window) and ids (little-endian
     unsigned 32-bit numbers). Each id lies in exactly one piece. A closed window lacks at
     most `most_padding` ids; windows shorter than that have a power of two of them.
+
+    `cached_words` trades a Python worker's memory for time and never alters the result:
+    fewer cached words are encoded anew more often.
     """
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer, end_id)
+        encode = _encoder(tokenizer, end_id, cached_words)
 
         def pieces() -> Iterator[Piece]:
             for batch in batches:
