@@ -39,8 +39,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Windows of token ids, a row for each piece of a document."""
-    return pack_documents(docs, tokenizer_file())
+    """Windows of token ids, a row for each piece of a document. Executors have grown by the
+    stages before, so workers cache fewer words than packing alone would."""
+    return pack_documents(docs, tokenizer_file(), cached_words=50_000)
 
 
 STAGES = [
