@@ -52,21 +52,21 @@ def ingest(spark: SparkSession, payload: DataFrame, out: str, config: Config = D
     return balances
 
 
-def append_as_entries(balance: DataFrame, ingested: DataFrame) -> DataFrame:
-    """New balance entries from ingested rows, with ids after every existing id.
+def new_entries(balance: DataFrame, ingested: DataFrame) -> DataFrame:
+    """Ingested rows as balance entries, with ids after every id in `balance`.
 
-    New ids follow (payload_id, position); they are numbered by counting rows per
-    payload rather than sorting all new rows in one task.
+    New ids follow (payload_id, position). They are numbered from row counts per payload,
+    then per 4,096 and per 16,777,216 payload ids, so no task sorts all new rows or blocks.
     """
     max_id = balance.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = dense_sequence(
-        ingested.withColumn("_block", F.floor(F.col("payload_id") / F.lit(4096))),
+        ingested.withColumn("_range", F.shiftright("payload_id", 24)).withColumn("_block", F.shiftright("payload_id", 12)),
         [],
-        [["_block"], ["payload_id"]],
+        [["_range"], ["_block"], ["payload_id"]],
         ["position"],
         name="_n",
     )
-    new = numbered.select(
+    return numbered.select(
         "book_id",
         (F.col("_n") + max_id).alias("id"),
         "date",
@@ -74,4 +74,3 @@ def append_as_entries(balance: DataFrame, ingested: DataFrame) -> DataFrame:
         "amount_number",
         "amount_currency",
     )
-    return balance.unionByName(new)

@@ -17,6 +17,7 @@ from holdwise.functions.scalar import business_date as business_date_expr
 from holdwise.plans import allocation, build, checks, history, ingest, ledger, reports, valuation
 from holdwise.session import job_dir, new_run_id
 from holdwise.sources import payloads
+from holdwise.sources.published import read_published, write_version
 from holdwise.sources.tables import read_inputs, read_payload, read_table
 from holdwise.streaming import ingest as ingest_stream
 from holdwise.streaming import ledger as ledger_stream
@@ -192,12 +193,16 @@ def drift_top_books(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 
 def table_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Row counts of the three derived tables, stored beside the published ones."""
     inputs = read_inputs(spark, data_dir)
-    return reports.table_counts(
+    counts = reports.table_counts(
         valuation.valued_balance(inputs.balance, inputs.price, config),
         valuation.latest_balance(inputs.balance, inputs.price, config),
         rebalance_from(inputs.balance, inputs.price, inputs.targets, config),
     )
+    root, version = job_dir(spark, "published", data_dir), new_run_id()
+    write_version([("table_counts", counts)], root, version)
+    return read_published(spark, root, "table_counts", version)
 
 
 # Review and data quality -----------------------------------------------------------------
@@ -389,13 +394,12 @@ def scheduled_update(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     base = job_dir(spark, "scheduled", data_dir)
     inputs = read_inputs(spark, data_dir)
     ingest.ingest(spark, _payload(spark, data_dir), f"{base}/ingest/run={run}", config)
-    combined = ingest.append_as_entries(inputs.balance, spark.read.parquet(f"{base}/ingest/run={run}/balance_store"))
-    combined.write.mode("overwrite").parquet(f"{base}/balance/run={run}")
-    combined = spark.read.parquet(f"{base}/balance/run={run}")
-    new_entries = combined.join(inputs.balance.select("id"), "id", "left_anti")
-    ledger.append_to_ledger(new_entries, f"{base}/ledger", run)
+    ingested = spark.read.parquet(f"{base}/ingest/run={run}/balance_store")
+    ingest.new_entries(inputs.balance, ingested).write.parquet(f"{base}/new_balance/run={run}")
+    added = spark.read.parquet(f"{base}/new_balance/run={run}")
+    ledger.append_to_ledger(added, f"{base}/ledger", run)
     return build.build_derived_tables(
-        spark, combined, inputs.price, inputs.targets, f"{base}/published", run, config
+        spark, inputs.balance.unionByName(added), inputs.price, inputs.targets, f"{base}/published", run, config
     )
 
 

@@ -41,9 +41,8 @@ def test_publishing_is_versioned_and_idempotent(spark, sf_small, tmp_path):
 def test_ingested_entries_get_ids_after_existing_ones(spark, sf_small):
     inputs = read_inputs(spark, sf_small)
     ingested = payloads.balances_of(payloads.parse_responses(read_payload(spark, sf_small)))
-    combined = ingest.append_as_entries(inputs.balance, ingested)
+    new = ingest.new_entries(inputs.balance, ingested)
     top = inputs.balance.agg(F.max("id")).first()[0]
-    new = combined.where(F.col("id") > top)
     assert new.count() == ingested.count()
     ids = [r.id for r in new.orderBy("id").collect()]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
