@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from holdwise import schemas
+from holdwise import queries, schemas
 from holdwise.plans import build, checks, ingest
+from holdwise.session import job_dir
 from holdwise.sources import payloads
 from holdwise.sources.published import current_version, read_published
 from holdwise.sources.tables import read_inputs, read_payload
@@ -50,3 +51,22 @@ def test_ingested_entries_get_ids_after_existing_ones(spark, sf_small):
     want = [tuple(r) for r in ingested.orderBy("payload_id", "position").select(*cols).collect()]
     got = [tuple(r) for r in new.orderBy("id").select(*cols).collect()]
     assert got == want
+
+
+def test_new_ids_follow_payload_ids_that_lie_far_apart(spark):
+    # Made-up ingested rows: payload ids on both sides of every block border.
+    ids = [1, 4095, 4096, (1 << 24) - 1, 1 << 24, 1 << 40]
+    columns = "payload_id long, position int, book_id int, date string, account string, amount_number int, amount_currency string"
+    rows = [(p, n, 1, "2024-01-01", f"{p}/{n}", 1, "AUD") for p in reversed(ids) for n in (2, 1)]
+    new = ingest.new_entries(spark.createDataFrame([(7,)], "id long"), spark.createDataFrame(rows, columns))
+    assert [(r.id, r.account) for r in new.orderBy("id").collect()] == [
+        (8 + i, f"{p}/{n}") for i, (p, n) in enumerate((p, n) for p in ids for n in (1, 2))
+    ]
+
+
+def test_table_counts_are_stored(spark, sf_small):
+    returned = queries.table_counts(spark, sf_small)
+    stored = spark.read.parquet(f"{job_dir(spark, 'published', sf_small)}/table_counts")
+    newest = stored.where(F.col("v") == stored.agg(F.max("v")).first()[0]).drop("v")
+    assert newest.count() == 3
+    assert normalise(newest.collect()) == normalise(returned.collect())
