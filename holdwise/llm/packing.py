@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdwise.llm.frames import staged
+from holdwise.llm.frames import small_batches, staged
 
 PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, open boolean"
 ID_BYTES = 4  # ids are little-endian unsigned 32-bit numbers
@@ -216,6 +216,7 @@ def pack_documents(
         merged = ((False, window) for window in merge_open(pieces, length))
         yield from _rows(merged, SECOND_PASS + (TaskContext.get().partitionId() << 32))
 
+    small_batches(documents.sparkSession)
     packed = staged(documents.select("doc_id", "text").mapInArrow(first_pass, PIECE), "packed")
     left = packed.where("open")
     tokens = left.agg(F.sum("length")).first()[0] or 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from holdwise.llm import frames
 from holdwise.llm.boosted_trees import fit_trees
 from holdwise.llm.context_trees import ORDER, build_trees, sequence_codes
 from holdwise.llm.language import fit_languages, identify_languages
@@ -189,3 +190,14 @@ def test_pipeline_keeps_clean_documents(spark):
         docs = kept
     packed = corpus_pipeline.run(spark, data_dir)
     assert packed.select("doc_id").exceptAll(packed.select("doc_id")).isEmpty() and packed.count() > 0
+
+
+def test_batches_for_python_stay_small_and_never_grow(spark):
+    before = spark.conf.get(frames.ROWS_SETTING)
+    try:
+        for given, kept in ((10_000, frames.BATCH_ROWS), (0, frames.BATCH_ROWS), (7, 7)):
+            spark.conf.set(frames.ROWS_SETTING, given)
+            frames.small_batches(spark)
+            assert int(spark.conf.get(frames.ROWS_SETTING)) == kept
+    finally:
+        spark.conf.set(frames.ROWS_SETTING, before)
