@@ -37,3 +37,30 @@ def build_derived_tables(
     names = write_version([("table_counts", counts)], root, version)
     commit_version(spark, root, version, ["valued_balance", "latest_balance", "rebalance", *names])
     return read_published(spark, root, "rebalance", version)
+
+
+def publish_books(
+    spark: SparkSession,
+    books: DataFrame,
+    balance: DataFrame,
+    price: DataFrame,
+    targets: DataFrame,
+    root: str,
+    version: str,
+    config: Config = DEFAULT_CONFIG,
+) -> list[str]:
+    """Write the three tables for `books` (column book_id) alone; `balance` holds all entries
+    of those books. Returns the names of the tables written, for the manifest that makes them
+    current."""
+    names = write_version(
+        [
+            ("books", books),
+            ("valued_balance", valuation.valued_balance(balance, price, config)),
+            ("latest_balance", valuation.latest_balance(balance, price, config)),
+        ],
+        root,
+        version,
+    )
+    latest = read_published(spark, root, "latest_balance", version)
+    rebalanced = allocation.rebalance(allocation.asset_rollup(latest, config), targets)
+    return names + write_version([("rebalance", rebalanced)], root, version)

@@ -3,6 +3,7 @@ scheduled run that appends new balances and rebuilds the published tables."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,30 +31,45 @@ def broker_holdings_balances(payload: DataFrame, config: Config = DEFAULT_CONFIG
     )
 
 
-def ingest(spark: SparkSession, payload: DataFrame, out: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def stored_payloads(spark: SparkSession, store: str) -> DataFrame | None:
+    """Ids of the responses whose balances the store holds; None before the first run."""
+    try:
+        return spark.read.parquet(store).select("payload_id").distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def ingest(
+    spark: SparkSession, payload: DataFrame, out: str, run: str, config: Config = DEFAULT_CONFIG
+) -> DataFrame:
     """Whole ingest job over landed responses (redelivered copies count once).
 
-    Writes, under `out`: `responses` (every decoded response, the lineage cut), `report`
-    (outcome per response), `quarantine` (failed responses with their reason and body),
-    and appends the balances to `balance_store`. Returns the balances written.
+    Every run adds its own part to the tables under `out`: `responses` (every decoded
+    response, the lineage cut), `report` (outcome per response) and `quarantine` (failed
+    responses with their reason and body). `balance_store` lasts across runs and gets only the
+    balances of responses that it doesn't hold yet. Returns the balances of all responses.
     """
-    parse_responses(payload, config).write.mode("overwrite").parquet(f"{out}/responses")
-    responses = spark.read.parquet(f"{out}/responses")
-    report_of(responses).write.mode("overwrite").parquet(f"{out}/report")
+    parse_responses(payload, config).write.parquet(f"{out}/responses/run={run}")
+    responses = spark.read.parquet(f"{out}/responses/run={run}")
+    report_of(responses).write.parquet(f"{out}/report/run={run}")
     failed = responses.where(F.col("status") == "failed").select("payload_id", "reason")
     bodies = (
         payload.join(failed.select("payload_id"), "payload_id", "left_semi")
         .select("payload_id", "source", "body")
         .dropDuplicates(["payload_id"])
     )
-    bodies.join(failed, "payload_id").write.mode("overwrite").parquet(f"{out}/quarantine")
+    bodies.join(failed, "payload_id").write.parquet(f"{out}/quarantine/run={run}")
     balances = balances_of(responses)
-    balances.write.mode("append").parquet(f"{out}/balance_store")
+    stored = stored_payloads(spark, f"{out}/balance_store")
+    new = balances if stored is None else balances.join(stored, "payload_id", "left_anti")
+    new.write.parquet(f"{out}/balance_store/run={run}")
     return balances
 
 
-def new_entries(balance: DataFrame, ingested: DataFrame) -> DataFrame:
-    """Ingested rows as balance entries, with ids after every id in `balance`.
+def new_entries(balance: DataFrame, ingested: DataFrame, *kept: str) -> DataFrame:
+    """Ingested rows as balance entries, with ids after every id in `balance`, and the columns `kept`.
 
     New ids follow (payload_id, position). They are numbered from row counts per payload,
     then per 4,096 and per 16,777,216 payload ids, so no task sorts all new rows or blocks.
@@ -73,4 +89,5 @@ def new_entries(balance: DataFrame, ingested: DataFrame) -> DataFrame:
         "account",
         "amount_number",
         "amount_currency",
+        *kept,
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdwise import schemas
 from holdwise.config import DEFAULT_CONFIG, Config
 from holdwise.functions.scalar import business_date as business_date_expr
-from holdwise.plans import allocation, build, checks, history, ingest, ledger, reports, valuation
+from holdwise.plans import allocation, build, checks, history, ingest, ledger, reports, update, valuation
 from holdwise.session import job_dir, new_run_id
 from holdwise.sources import payloads
 from holdwise.sources.published import read_published, write_version
@@ -161,6 +161,10 @@ def net_worth_change(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     return history.net_worth_change(net_worth_history(spark, data_dir, config))
 
 
+def gain_attribution(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.gain_attribution(_valued(spark, data_dir, config), date_spine(spark, data_dir))
+
+
 def month_end_net_worth(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     return history.month_end_net_worth(net_worth_history(spark, data_dir, config))
 
@@ -323,6 +327,21 @@ def ledger_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.append_to_ledger(_balance(spark, data_dir), root, new_run_id())
 
 
+def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every book's ledger as one clean file under the job folder; returns its lines."""
+    out = f"{job_dir(spark, 'compact_ledger', data_dir)}/run={new_run_id()}"
+    return ledger.compact_ledger(spark, read_table(spark, data_dir, "ledger_line"), out)
+
+
+def ledger_balance_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append all balances to a new ledger folder and list what differs after reading it back."""
+    run = new_run_id()
+    root = f"{job_dir(spark, 'ledger_reconcile', data_dir)}/run={run}"
+    return ledger.ledger_balance_reconcile(
+        spark, _balance(spark, data_dir), read_table(spark, data_dir, "ledger_line"), root, run
+    )
+
+
 # Build -----------------------------------------------------------------------------------
 
 
@@ -382,9 +401,8 @@ def ingest_report(spark: SparkSession, data_dir: str, config: Config = DEFAULT_C
 
 
 def ingest_payloads(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Whole ingest job; report, quarantine and balance store go under the job folder."""
-    out = f"{job_dir(spark, 'ingest', data_dir)}/run={new_run_id()}"
-    return ingest.ingest(spark, _payload(spark, data_dir), out, config)
+    """Whole ingest job; report, quarantine and the lasting balance store are kept in the job folder."""
+    return ingest.ingest(spark, _payload(spark, data_dir), job_dir(spark, "ingest", data_dir), new_run_id(), config)
 
 
 def scheduled_update(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -393,8 +411,7 @@ def scheduled_update(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     run = new_run_id()
     base = job_dir(spark, "scheduled", data_dir)
     inputs = read_inputs(spark, data_dir)
-    ingest.ingest(spark, _payload(spark, data_dir), f"{base}/ingest/run={run}", config)
-    ingested = spark.read.parquet(f"{base}/ingest/run={run}/balance_store")
+    ingested = ingest.ingest(spark, _payload(spark, data_dir), f"{base}/ingest", run, config)
     ingest.new_entries(inputs.balance, ingested).write.parquet(f"{base}/new_balance/run={run}")
     added = spark.read.parquet(f"{base}/new_balance/run={run}")
     ledger.append_to_ledger(added, f"{base}/ledger", run)
@@ -403,6 +420,17 @@ def scheduled_update(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     )
 
 
+def incremental_update(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Start a store from the balance table, then add the captured responses to it and
+    republish the books that they touch; returns what changed in each."""
+    inputs = read_inputs(spark, data_dir)
+    root = f"{job_dir(spark, 'incremental', data_dir)}/run={new_run_id()}"
+    update.start_store(spark, inputs.balance, inputs.price, inputs.targets, root, new_run_id(), config)
+    return update.update_store(
+        spark, _payload(spark, data_dir), inputs.price, inputs.targets, root, new_run_id(), config
+    )
+
+
 # Streaming -------------------------------------------------------------------------------
 
 

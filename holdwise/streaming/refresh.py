@@ -2,26 +2,24 @@
 
 Each micro-batch appends its entries to the balance store (partitioned by batch and book
 bucket), then recomputes the derived rows of only the books it touched, reading back only
-their buckets, and publishes a new version: the previous version's rows of untouched
-books plus the recomputed ones. Books
-never affect each other, so the result equals a full rebuild whatever the arrival order,
-and back-dated entries are absorbed because a touched book is recomputed whole.
+their buckets, and publishes those books alone. Readers take each book from the newest
+version that holds it, so nothing is copied for other books, and a batch never needs to know
+what was published before. Books never affect each other, so the result equals a full rebuild
+whatever the arrival order, and back-dated entries are absorbed because a touched book is
+recomputed whole.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise import schemas
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.plans import allocation, valuation
-from holdwise.sources.published import commit_version, read_published, write_version
+from holdwise.plans.build import publish_books
+from holdwise.sources.published import commit_version, read_published
 from holdwise.streaming.state import run_available
 
-TABLES = ("valued_balance", "latest_balance", "rebalance")
-
 
 def _version(batch_id: int) -> str:
     return f"{batch_id:012d}"
@@ -39,7 +37,6 @@ class RefreshStream:
         self.price = price
         self.targets = targets
         self.config = config
-        self._versions: set[str] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -57,44 +54,9 @@ class RefreshStream:
             .drop("batch_id", "book_bucket")
             .join(touched, "book_id", "left_semi")
         )
-        fresh = {
-            "valued_balance": valuation.valued_balance(entries, self.price, self.config),
-            "latest_balance": valuation.latest_balance(entries, self.price, self.config),
-        }
-        fresh["rebalance"] = allocation.rebalance(
-            allocation.asset_rollup(fresh["latest_balance"], self.config), self.targets
-        )
         published = f"{self.root}/published"
-        previous = self._previous_version(spark, batch_id)
-        out = []
-        for name in TABLES:
-            rows = fresh[name]
-            if previous is not None:
-                kept = read_published(spark, published, name, previous).join(touched, "book_id", "left_anti")
-                rows = kept.unionByName(rows)
-            out.append((name, rows))
-        write_version(out, published, _version(batch_id))
-        commit_version(spark, published, _version(batch_id), list(TABLES))
-        self._versions.add(_version(batch_id))
-
-    def _previous_version(self, spark: SparkSession, batch_id: int) -> str | None:
-        """Newest published version older than this batch. Versions published by this
-        handler are remembered; the manifests are listed only once after a start."""
-        if self._versions is None:
-            self._versions = self._published_versions(spark)
-        older = [v for v in self._versions if v < _version(batch_id)]
-        return max(older) if older else None
-
-    def _published_versions(self, spark: SparkSession) -> set[str]:
-        """Versions named by the manifests; none before the first publication. Any other
-        failure to read them fails the batch, which must not publish without the rest."""
-        try:
-            manifests = spark.read.schema("version string, tables string").json(f"{self.root}/published/_manifest")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return set()
-        return {r.version for r in manifests.select("version").distinct().collect()}
+        names = publish_books(spark, touched, entries, self.price, self.targets, published, _version(batch_id), self.config)
+        commit_version(spark, published, _version(batch_id), names)
 
 
 def run_refresh_stream(

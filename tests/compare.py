@@ -11,6 +11,8 @@ import duckdb
 
 TABLE_NAMES = ("balance", "price", "target_allocation", "payload", "ledger_line")
 
+EXACT = decimal.Context(prec=40)
+
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -28,7 +30,7 @@ def _norm(v, places: int = 6):
             return "nan"
         return round(v, places) + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), places) + 0.0
+        return v.normalize(EXACT)  # equal numbers compare equal whatever their trailing zeros
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return v

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdwise import queries, schemas
-from holdwise.plans import build, checks, ingest
+from holdwise.plans import build, checks, ingest, ledger, update
 from holdwise.session import job_dir
 from holdwise.sources import payloads
+from holdwise.sources.ledger_text import read_ledger_files
 from holdwise.sources.published import current_version, read_published
-from holdwise.sources.tables import read_inputs, read_payload
+from holdwise.sources.tables import read_inputs, read_payload, read_table
 from tests.compare import normalise
 
 
@@ -70,3 +71,43 @@ def test_table_counts_are_stored(spark, sf_small):
     newest = stored.where(F.col("v") == stored.agg(F.max("v")).first()[0]).drop("v")
     assert newest.count() == 3
     assert normalise(newest.collect()) == normalise(returned.collect())
+
+
+def test_a_second_ingest_stores_nothing_again(spark, sf_small, tmp_path):
+    payload = read_payload(spark, sf_small)
+    first = ingest.ingest(spark, payload.where("payload_id % 2 = 0"), str(tmp_path), "1")
+    assert first.count() == spark.read.parquet(f"{tmp_path}/balance_store").count()
+    for run in ("2", "3"):
+        returned = ingest.ingest(spark, payload, str(tmp_path), run)
+        stored = spark.read.parquet(f"{tmp_path}/balance_store").drop("run")
+        assert normalise(stored.collect()) == normalise(returned.collect())
+    reports = spark.read.parquet(f"{tmp_path}/report").where("run = 3")
+    failed = {r.payload_id for r in reports.where("status = 'failed'").collect()}
+    assert failed == {r.payload_id for r in spark.read.parquet(f"{tmp_path}/quarantine").where("run = 3").collect()}
+    assert reports.count() == payload.select("payload_id").distinct().count()
+
+
+def test_update_equals_a_full_rebuild_and_repeats_nothing(spark, sf_small, tmp_path):
+    tables, payload, root = read_inputs(spark, sf_small), read_payload(spark, sf_small), str(tmp_path)
+    update.start_store(spark, tables.balance, tables.price, tables.targets, root, "1")
+    changed = {r.book_id for r in update.update_store(spark, payload, tables.price, tables.targets, root, "2").collect()}
+    assert {r.book_id for r in spark.read.parquet(f"{root}/valued_balance").where("v = 2").collect()} == changed
+    assert update.update_store(spark, payload, tables.price, tables.targets, root, "3").count() == 0
+    entries = update.stored_entries(spark, root).drop("payload_id")
+    rebuilt = queries.rebalance_from(entries, tables.price, tables.targets)
+    assert normalise(read_published(spark, root, "rebalance").collect()) == normalise(rebuilt.collect())
+    counts = {r.table_name: r.n_rows for r in read_published(spark, root, "table_counts").collect()}
+    assert counts == {name: read_published(spark, root, name).count() for name in counts}
+
+
+def test_compacting_a_clean_ledger_drops_nothing(spark, sf_small, tmp_path):
+    lines = read_table(spark, sf_small, "ledger_line")
+    kept = ledger.compact_ledger(spark, lines, f"{tmp_path}/first")
+    assert kept.count() + spark.read.parquet(f"{tmp_path}/first/archive").count() == lines.count()
+    written = read_ledger_files(spark, f"{tmp_path}/first/ledger")
+    assert written.select("file").distinct().count() == kept.select("book_id").distinct().count()
+    # a carriage return at the end of a line belongs to the line end once it is in a file
+    texts = kept.select("book_id", F.col("position").alias("line_no"), F.rtrim("text", F.lit("\r")).alias("text")).collect()
+    assert normalise(written.select("book_id", "line_no", "text").collect()) == normalise(texts)
+    again = ledger.compact_ledger(spark, written, f"{tmp_path}/second")
+    assert again.count() == kept.count()

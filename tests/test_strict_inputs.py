@@ -5,12 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from holdwise import schemas
+from holdwise import queries, schemas
 from holdwise.config import DEFAULT_CONFIG
 from holdwise.functions.scalar import business_date
 from holdwise.plans import checks, ledger
 from holdwise.sources import payloads
-from holdwise.streaming.refresh import RefreshStream
+from holdwise.sources.tables import read_inputs
+from holdwise.streaming.refresh import RefreshStream, published_table
+from tests.compare import normalise
 
 AMOUNT = "123456789012.12345678"
 BODIES = {
@@ -76,10 +78,14 @@ def test_target_weights_that_do_not_sum_to_one(spark):
     }
 
 
-def test_unreadable_manifest_fails_the_batch(spark, tmp_path):
-    handler = RefreshStream(spark, str(tmp_path), None, None, DEFAULT_CONFIG)
-    assert handler._previous_version(spark, 5) is None  # nothing published yet
-    handler = RefreshStream(spark, "nosuchscheme://x", None, None, DEFAULT_CONFIG)
-    with pytest.raises(Exception, match="nosuchscheme"):
-        handler._previous_version(spark, 5)
-    assert handler._versions is None  # a retry reads the manifests again
+def test_restarted_refresh_publishes_only_what_it_touched(spark, sf_small, tmp_path):
+    """A new handler knows nothing of earlier batches, and still no other book is lost or copied."""
+    tables = read_inputs(spark, sf_small)
+    book = tables.balance.agg({"book_id": "min"}).first()[0]
+    for batch_id, rows in enumerate((tables.balance, tables.balance.where(f"book_id = {book}"))):
+        RefreshStream(spark, str(tmp_path), tables.price, tables.targets, DEFAULT_CONFIG)(rows, batch_id)
+    written = spark.read.parquet(f"{tmp_path}/published/rebalance").where("v = 1").select("book_id").distinct()
+    assert [r.book_id for r in written.collect()] == [book]
+    assert normalise(published_table(spark, str(tmp_path), "rebalance").collect()) == normalise(
+        queries.rebalance(spark, sf_small).collect()
+    )
