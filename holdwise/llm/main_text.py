@@ -38,6 +38,9 @@ INLINE = set(
 )
 CONTAINERS = set("article main section div td body".split())
 DROPPED_TAGS = set("nav footer aside form button head dialog menu".split())
+#: Those that can turn out to hold the article: some sites wrap whole pages in a form, and a
+#: head without an end tag holds the body.
+WRAPPER_TAGS = set("form head".split())
 #: Words in a class or id that mark what is not part of the article.
 DROPPED_WORDS = set(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner "
@@ -56,13 +59,16 @@ class Element(NamedTuple):
     parent: int
     path: str
     weight: float  # 0 where it cannot be a container
-    dropped: bool
+    by_word: bool  # its class or id has a word for what is not part of the article
+    mark: str  # what sets it apart from the article; empty if nothing does
+    chance: float  # how much its text counts when the article is looked for inside marked elements
     tag: str
 
 
 class Page(NamedTuple):
     elements: list[Element]
     texts: list[tuple[int, str]]  # the element that holds each text; blocks are set apart by blanks
+    dropped: list[bool]  # for each element
 
 
 def parse_page(source: str) -> Page:
@@ -71,16 +77,17 @@ def parse_page(source: str) -> Page:
     Missing end tags are supplied when an outer element ends, and end tags without a start
     are ignored.
     """
-    elements = [Element(0, "", 0.0, False, "")]
+    elements = [Element(0, "", 0.0, False, "", 1.0, "")]
     texts: list[tuple[int, str]] = []
     here = at = 0
     in_article = 0
     while True:
         tag = TAG.search(source, at)
-        if (text := source[at : tag.start() if tag else len(source)]) and not elements[here].dropped:
+        if text := source[at : tag.start() if tag else len(source)]:
             texts.append((here, html.unescape(text)))
         if tag is None:
-            return Page(elements, texts)
+            dropped = _dropped(elements, texts)
+            return Page(elements, [(n, text) for n, text in texts if not dropped[n]], dropped)
         at = tag.end()
         if not tag["name"]:
             continue
@@ -132,21 +139,60 @@ def _marks(attributes: tuple[tuple[str, str], ...]) -> Marks:
 def _open(elements: list[Element], parent: int, name: str, attributes: str, in_article: bool) -> int:
     """Add an element and return its place."""
     marks = _marks(tuple(ATTRIBUTE.findall(attributes))) if attributes else Marks("")
-    dropped = (
-        elements[parent].dropped
-        or marks.hidden
-        or name in DROPPED_TAGS
-        or (marks.dropped and name not in ("body", "article", "main"))
-        or (not in_article and (name == "header" or (marks.header and name != "body")))
+    by_word = (marks.dropped and name not in ("body", "article", "main")) or (
+        marks.header and not in_article and name != "body"
     )
+    by_tag = marks.hidden or name in DROPPED_TAGS or (name == "header" and not in_article)
     path, weight = elements[parent].path, 0.0
+    mark = f"{path} {name}.{marks.classes}" if by_word or by_tag else ""
+    chance = 1.0
+    if mark:
+        chance = 0.0 if marks.hidden or (by_tag and name not in WRAPPER_TAGS) else 1.0 if by_tag else 0.5
     if name in CONTAINERS:
         path = f"{path}>{name}.{marks.classes}" if marks.classes else f"{path}>{name}"
         weight = TAG_WEIGHT.get(name, 1.0) * (2.0 if marks.content else 1.0)
-    elements.append(Element(parent, path, weight, dropped, name))
+    elements.append(Element(parent, path, weight, marks.dropped, mark, chance, name))
     return len(elements) - 1
 
 
+def _dropped(elements: list[Element], texts: list[tuple[int, str]]) -> list[bool]:
+    """Which elements are not part of the article: the marked ones and all inside them.
+
+    But a mark can also stand on a wrapper of the whole article, such as a form around the page
+    or a class that says there is no sidebar. So the text outside links is added up for every
+    marked element, without that of marked ones inside it, and for the page outside all of
+    them, times the largest weight of the containers around it. If an element has the most, it
+    and the marked ones around it are kept, with those that bear the very same mark by a word;
+    of a kept form, the labels go.
+    """
+    home, chance, worth = [0] * len(elements), [1.0] * len(elements), [1.0] * len(elements)
+    for n, element in enumerate(elements[1:], 1):
+        home[n] = home[element.parent]
+        if element.mark or (element.by_word and home[n]):  # single comments are often articles, too
+            home[n] = n
+        worth[n] = worth[element.parent]
+        if not (element.by_word and home[n]):
+            worth[n] = max(worth[n], element.weight)
+        chance[n] = min(chance[element.parent], element.chance if element.mark else 1.0)
+    size = [0.0] * len(elements)
+    for n, text in texts:
+        size[home[n]] += len(text.strip()) * (0.2 if elements[n].tag == "a" else 1.0) * worth[n] * chance[n]
+    n = max(range(len(elements)), key=size.__getitem__)
+    wrappers, marks, in_form = set(), set(), False
+    while n := home[n]:
+        wrappers.add(n)
+        if elements[n].tag in WRAPPER_TAGS:
+            in_form |= elements[n].tag == "form"
+        else:
+            marks.add(elements[n].mark)
+        n = elements[n].parent
+    dropped = [False] * len(elements)
+    for n, element in enumerate(elements[1:], 1):
+        marked = element.mark and n not in wrappers and element.mark not in marks
+        dropped[n] = dropped[element.parent] or bool(marked) or (in_form and element.tag == "label")
+    return dropped
+
+
 def score_containers(page: Page) -> dict[str, float]:
     """Score of each container path: its text outside links, times what its tag and class
     suggest. Of containers that keep nearly all of the best score the deepest gets a little
@@ -158,7 +204,7 @@ def score_containers(page: Page) -> dict[str, float]:
     for n in range(len(page.elements) - 1, 0, -1):
         element = page.elements[n]
         size[element.parent] += size[n]
-        if element.weight and not element.dropped:
+        if element.weight and not page.dropped[n]:
             scores[element.path] += size[n] * element.weight
     best = max(scores.values(), default=0.0)
     if best:
@@ -170,7 +216,7 @@ def score_containers(page: Page) -> dict[str, float]:
 def text_at(page: Page, path: str | None) -> str:
     """The text of all containers at `path`, or at the page's own best path if it has none
     there. White space becomes one blank."""
-    if path is None or all(e.path != path or e.dropped for e in page.elements):
+    if path is None or all(e.path != path or gone for e, gone in zip(page.elements, page.dropped, strict=True)):
         scores = score_containers(page)
         path = max(scores, key=lambda p: (scores[p], p), default="")
     inside = [False] * len(page.elements)

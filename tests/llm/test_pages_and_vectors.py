@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdwise.llm.bit_sliced_search import signed_digits, top_inner_products
 from holdwise.llm.collision_search import nearest_vectors
-from holdwise.llm.main_text import extract_main_text
+from holdwise.llm.main_text import extract_main_text, parse_page, text_at
 from holdwise.llm.queries import SITE_RULES
 from holdwise.llm.url_rules import judge_urls
 from holdwise.llm.web_archives import header_field, read_arc, read_warc, write_warc
@@ -54,6 +54,35 @@ def test_main_text(spark):
     assert (text[5], text[6], text[7]) == ("", "", "cut")
 
 
+def own_text(source):
+    """The text of a page that has no neighbours."""
+    return text_at(parse_page(source), None)
+
+
+PROSE = "It rained all day, and the river rose. " * 9
+COMMENTS = "<div id='comments'>" + f"<article class='comment-body'>{PROSE}</article>" * 5 + "</div>"
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id='aspnetForm'><label>Search</label>%s</form>",
+        "<div class='no-sidebar'>%s</div>",
+        "<form><div class='comments-open'>%s</div></form>",
+        "<head><body>%s",
+    ],
+)
+@pytest.mark.parametrize("container", ["article", "main", "div"])
+def test_main_text_inside_marked_wrappers(wrapper, container):
+    inside = f"<nav>Menu</nav><{container}><h1>Rain</h1>{PROSE}<form>Name</form></{container}>{COMMENTS}"
+    page = f"<html>{wrapper % inside}<div class='cookie-notice'>{PROSE}</div></html>"
+    assert own_text(page) == f"Rain {PROSE}".strip()
+
+
+def test_main_text_leaves_out_long_comments():
+    assert own_text(f"<body><div class='post'><h1>Rain</h1>{PROSE}</div>{COMMENTS}</body>") == f"Rain {PROSE}".strip()
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_archives_round_trip(spark, tmp_path, version):
     fields = {
