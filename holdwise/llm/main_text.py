@@ -1,8 +1,8 @@
 """Extract the main text of web pages by consensus among the pages of a host.
 
 Every page scores its own containers. The containers' paths, of tags and classes without
-numbers, are votes, which Spark adds up per host. Each page is then extracted again at the
-path that won on its host, so that odd pages profit from their neighbours.
+numbers, are votes, which Spark adds up per host. Each page is then extracted again around
+the path that won on its host, so that odd pages profit from their neighbours.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ INLINE = set(
     "strike strong sub sup time tt u var wbr".split()
 )
 CONTAINERS = set("article main section div td body".split())
+#: What can be a menu without any mark.
+MENU_BLOCKS = set("div section td table ul ol".split())
 DROPPED_TAGS = set("nav footer aside form button head dialog menu".split())
 #: Those that can turn out to hold the article: some sites wrap whole pages in a form, and a
 #: head without an end tag holds the body.
@@ -214,15 +216,56 @@ def score_containers(page: Page) -> dict[str, float]:
 
 
 def text_at(page: Page, path: str | None) -> str:
-    """The text of all containers at `path`, or at the page's own best path if it has none
-    there. White space becomes one blank."""
+    """The text of the article that the containers at `path` belong to, or those at the page's
+    own best path if it has none there. White space becomes one blank.
+
+    The article reaches as far as the outermost main element around them, else the outermost
+    article element, else the whole page. Of it, only menus outside the containers are left out.
+    """
     if path is None or all(e.path != path or gone for e, gone in zip(page.elements, page.dropped, strict=True)):
         scores = score_containers(page)
         path = max(scores, key=lambda p: (scores[p], p), default="")
-    inside = [False] * len(page.elements)
-    for n, element in enumerate(page.elements):
-        inside[n] = (not path) or inside[element.parent] or (element.path == path and element.weight > 0)
-    return " ".join("".join(text for element, text in page.texts if inside[element]).split())
+    chosen = [not path or (e.path == path and e.weight > 0) for e in page.elements]
+    taken = [False] * len(page.elements)
+    for n, outermost in enumerate(_articles(page.elements)):
+        if chosen[n] and not page.dropped[n]:
+            taken[outermost] = True
+    menu = _menus(page, chosen)
+    for n, element in enumerate(page.elements[1:], 1):
+        chosen[n] |= chosen[element.parent]
+        taken[n] = chosen[n] or ((taken[n] or taken[element.parent]) and not menu[n])
+    return " ".join("".join(text for element, text in page.texts if taken[element]).split())
+
+
+def _articles(elements: list[Element]) -> list[int]:
+    """For each element the outermost main element around it, else the outermost article, else the page."""
+    mains, articles = [0] * len(elements), [0] * len(elements)
+    for n, element in enumerate(elements[1:], 1):
+        mains[n] = mains[element.parent] or n * (element.tag == "main")
+        articles[n] = articles[element.parent] or n * (element.tag == "article")
+    return [main or article for main, article in zip(mains, articles, strict=True)]
+
+
+def _menus(page: Page, chosen: list[bool]) -> list[bool]:
+    """Which blocks are menus without a mark: they have several links with more text than there
+    is outside them, and neither a chosen element nor the page's headline."""
+    size = len(page.elements)
+    links, linked, plain, in_link = [0] * size, [0] * size, [0] * size, [False] * size
+    holds = [here or element.tag == "h1" for here, element in zip(chosen, page.elements, strict=True)]
+    for n, element in enumerate(page.elements[1:], 1):
+        links[n] = int(element.tag == "a")
+        in_link[n] = in_link[element.parent] or element.tag == "a"
+    for n, text in page.texts:
+        (linked if in_link[n] else plain)[n] += len(text.strip())
+    for n in range(size - 1, 0, -1):
+        parent = page.elements[n].parent
+        for counted in (links, linked, plain):
+            counted[parent] += counted[n]
+        holds[parent] |= holds[n]
+    return [
+        element.tag in MENU_BLOCKS and links[n] > 1 and linked[n] > plain[n] and not holds[n]
+        for n, element in enumerate(page.elements)
+    ]
 
 
 def vote_on_paths(pages: DataFrame) -> DataFrame:

@@ -83,6 +83,23 @@ def test_main_text_leaves_out_long_comments():
     assert own_text(f"<body><div class='post'><h1>Rain</h1>{PROSE}</div>{COMMENTS}</body>") == f"Rain {PROSE}".strip()
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='post'><h1>Rain</h1><div class='entry'>%s</div><p>The end.</p></div>",
+        "<div><div class='title'><h1><a href='/1'>Rain</a></h1></div></div><div class='text'>%s</div><div class='end'>The end.</div>",
+        "<main><h1>Rain</h1><article>%s</article><p>The end.</p></main><div>Elsewhere</div>",
+    ],
+)
+def test_main_text_keeps_what_surrounds_the_largest_container(page):
+    menu = "<div><a href='/'>Home</a> <a href='/news'>News</a></div>"
+    assert own_text(f"<body>{menu}{page % PROSE}{menu}</body>") == f"Rain {PROSE}The end."
+
+
+def test_main_text_keeps_both_halves():
+    assert own_text(f"<body><div class='a'>{PROSE * 2}</div><div class='b'>{PROSE}</div></body>") == (PROSE * 3).strip()
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_archives_round_trip(spark, tmp_path, version):
     fields = {
