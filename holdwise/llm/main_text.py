@@ -30,8 +30,16 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"""\b(class|id|hidden|style|role)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style title textarea noscript template iframe svg math object select".split())
+RAW = set("script style title textarea".split())
 RAW_END = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in RAW}
+#: Elements without text of the article. Those that lack an end tag hold nothing.
+SKIPPED = set("noscript template iframe svg math object select".split())
+#: Their tags, outside comments and raw text.
+SKIPPED_TAG = re.compile(
+    rf"""<!--.*?(?:-->|\Z) | <({"|".join(RAW)})\b(?:[^>]*[^>/])?>.*?(?:</\1\b|\Z) |
+        <(?P<end>/?)(?P<name>{"|".join(SKIPPED)})(?=[\s/>])(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+(?:>|\Z)""",
+    re.S | re.X | re.I,
+)
 INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -83,6 +91,7 @@ def parse_page(source: str) -> Page:
     texts: list[tuple[int, str]] = []
     here = at = 0
     in_article = 0
+    skipped: dict[int, int] | None = None
     while True:
         tag = TAG.search(source, at)
         if text := source[at : tag.start() if tag else len(source)]:
@@ -105,12 +114,30 @@ def parse_page(source: str) -> Page:
                 here = elements[opened].parent
         elif name in RAW:
             end = RAW_END[name].search(source, at)
-            at = end.end() if end else len(source)
+            at = end.end() if end else at if tag["attributes"].endswith("/") else len(source)
+        elif name in SKIPPED:
+            if skipped is None:
+                skipped = _skipped_elements(source, tag.start())
+            at = skipped.get(tag.start(), at)
         elif name not in VOID:
             here = _open(elements, here, name, tag["attributes"], in_article > 0)
             in_article += name == "article"
 
 
+def _skipped_elements(source: str, at: int) -> dict[int, int]:
+    """Where the elements to skip from `at` on start and end, without those that have no end tag."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = defaultdict(list)
+    for tag in SKIPPED_TAG.finditer(source, at):
+        name = (tag["name"] or "").lower()
+        if tag["end"]:
+            if opened[name]:
+                ends[opened[name].pop()] = tag.end()
+        elif name and not (name in ("svg", "math") and tag[0].endswith("/>")):
+            opened[name].append(tag.start())
+    return ends
+
+
 def _articles_between(elements: list[Element], inner: int, outer: int) -> int:
     count = elements[outer].tag == "article"
     while inner != outer:

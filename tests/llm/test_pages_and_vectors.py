@@ -100,6 +100,24 @@ def test_main_text_keeps_both_halves():
     assert own_text(f"<body><div class='a'>{PROSE * 2}</div><div class='b'>{PROSE}</div></body>") == (PROSE * 3).strip()
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<svg class='icon'/>",
+        "<math />",
+        "<select>",
+        "<iframe src='x'>",
+        "<svg><title/><path d=''/>",
+        "<svg><title>Icon</title><svg>a</svg>b</svg>",
+        "<select><!-- </select> --><option>One</select>",
+        "<OBJECT><script>'</object>'</script>none</Object >",
+    ],
+)
+def test_main_text_goes_on_after_skipped_elements(markup):
+    page = f"<article>Rain {markup}{PROSE}<svg><path/>c</svg><select><option>Two</select>The end.</article>"
+    assert own_text(page) == f"Rain {PROSE}The end."
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_archives_round_trip(spark, tmp_path, version):
     fields = {
