@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 from holdwise.llm.frames import staged
 from holdwise.llm.url_rules import url_host
 
+#: A quoted value, up to the next such quote. If that one opens another value or a word, the
+#: closing quote is missing, and the value ends with the tag.
+QUOTED = "|".join(
+    rf"""{quote}[^{quote}]*+(?:(?<!=){quote}|{quote}(?=[\s>]))(?!\w[^\s=>"'<]*+(?!=))""" for quote in ('"', "'")
+)
+ATTRIBUTES = rf"""(?:[^>"']++|{QUOTED}|["'])*+"""
 TAG = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*> |
-        (?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)
-        (?P<attributes>(?:[^>"']++|"[^"]{0,9999}+"|'[^']{0,9999}+'|["'])*+)(?:>|\Z))""",
+    rf"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*> |
+        (?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<attributes>{ATTRIBUTES})(?:>|\Z))""",
     re.S | re.X,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|hidden|style|role)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
@@ -37,7 +42,7 @@ SKIPPED = set("noscript template iframe svg math object select".split())
 #: Their tags, outside comments and raw text.
 SKIPPED_TAG = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <({"|".join(RAW)})\b(?:[^>]*[^>/])?>.*?(?:</\1\b|\Z) |
-        <(?P<end>/?)(?P<name>{"|".join(SKIPPED)})(?=[\s/>])(?:[^>"']++|"[^"]*"|'[^']*'|["'])*+(?:>|\Z)""",
+        <(?P<end>/?)(?P<name>{"|".join(SKIPPED)})(?=[\s/>]){ATTRIBUTES}(?:>|\Z)""",
     re.S | re.X | re.I,
 )
 INLINE = set(

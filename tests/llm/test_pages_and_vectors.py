@@ -118,6 +118,13 @@ def test_main_text_goes_on_after_skipped_elements(markup):
     assert own_text(page) == f"Rain {PROSE}The end."
 
 
+@pytest.mark.parametrize("quote", ['"', "'"])
+def test_main_text_after_quoted_values(quote):
+    long = f"<div data-page={quote}{'a > b, ' * 5000}{quote}class={quote}x{quote}>"
+    unclosed = f"<a href={quote}/x>The</a> <b title={quote}/y{quote}>end"
+    assert own_text(f"<article>{long}{PROSE}</div>{unclosed}</article>") == f"{PROSE}The end"
+
+
 @pytest.mark.parametrize("version", [1, 2])
 def test_archives_round_trip(spark, tmp_path, version):
     fields = {
