@@ -221,6 +221,22 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents, with all their columns, without those that a smaller doc_id stands for."""
-    dropped = staged(group_near_duplicates(documents, words, percent).where("NOT kept").select("doc_id"), "dropped")
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """The documents, with all their columns, without those that a smaller doc_id stands for.
+
+    Of rows with the same doc_id and text, one stays. Rows without a doc_id are compared like
+    all others, by a large number made from their text, so that documents with an id stand for
+    them and one of equal rows stays. Different texts under one doc_id stay or go together.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = documents.select(F.struct("*").alias("document"), F.coalesce("doc_id", made).alias("doc_id"), "text")
+    groups = staged(group_near_duplicates(rows, words, percent).select("doc_id", "kept"), "groups")
+    # written, so that Spark knows its size and broadcasts it only if it is small
+    dropped = staged(groups.where("NOT kept").select("doc_id"), "dropped")
+    kept = rows.join(dropped, "doc_id", "left_anti")
+    repeated = staged(groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").withColumn("digest", F.sha2("text", 256))
+        kept = kept.join(repeated, "doc_id", "left_anti").select("document").union(
+            once.dropDuplicates(["doc_id", "digest"]).select("document")
+        )
+    return kept.select("document.*")

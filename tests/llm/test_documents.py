@@ -14,7 +14,7 @@ from holdwise.llm.boosted_trees import fit_trees
 from holdwise.llm.context_trees import ORDER, build_trees, sequence_codes
 from holdwise.llm.language import fit_languages, identify_languages
 from holdwise.llm.mixing import mix_documents, mix_sources
-from holdwise.llm.near_duplicates import group_near_duplicates, linked_sets
+from holdwise.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, linked_sets
 from holdwise.llm.packing import Piece, merge_open, pack_documents, pack_online
 from holdwise.llm.quality import fit_quality, score_quality
 from holdwise.llm.queries import tokenizer_file
@@ -143,6 +143,18 @@ def test_near_duplicates_of_odd_documents(spark):
     assert group_near_duplicates(odd_documents(spark).limit(0)).isEmpty()
 
 
+def test_one_of_repeated_rows_and_of_rows_without_id_stays(spark):
+    one, two, three, four = (words(n, 60) for n in range(4))
+    rows = [(1, one), (1, one), (2, two), (None, two), (None, three), (None, three), (None, three + " end"), (3, four), (3, None)]
+    rows += [(None, None), (None, None), (None, "..."), (4, one + " end")]
+    docs = documents(spark, [(*row, None, None) for row in rows])
+    found = drop_near_duplicates(docs)
+    assert found.schema == docs.schema
+    left = [(r.doc_id, r.text.removesuffix(" end") if r.text else None) for r in found.collect()]
+    expected = [(1, one), (2, two), (None, three), (3, four), (3, None), (None, None), (None, "...")]
+    assert sorted(left, key=str) == sorted(expected, key=str)
+
+
 def test_sketches_estimate_similarity():
     every = np.unique(np.random.default_rng(1).integers(0, 2**63, 1500).astype(np.uint64))
     a, b = np.sort(np.random.default_rng(2).permutation(every)[:1200]), every
