@@ -17,12 +17,13 @@ BATCH_ROWS = 1_000
 ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def staged(frame: DataFrame, name: str) -> DataFrame:
+def staged(frame: DataFrame, name: str, **options: str) -> DataFrame:
     """`frame` written to the shared folder and read back, so that several consumers share
-    one computation and a lost executor costs no more than one task's rerun."""
+    one computation and a lost executor costs no more than one task's rerun. `options` are
+    those of Spark's Parquet writer."""
     spark = frame.sparkSession
     path = f"{work_root(spark)}/holdwise/llm/{name}-{uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

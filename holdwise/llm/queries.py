@@ -1,4 +1,4 @@
-"""The operators over a folder of tables: documents, labels, pages and embeddings.
+"""The operators over a folder of tables: documents, labels, benchmark, pages and embeddings.
 
 Every function takes the session and the folder, and covers its whole table.
 """
@@ -6,6 +6,7 @@ Every function takes the session and the folder, and covers its whole table.
 from __future__ import annotations
 
 import os
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,16 @@ from pyspark.sql import functions as F
 from holdwise.llm.bit_sliced_search import top_inner_products
 from holdwise.llm.collision_search import nearest_vectors
 from holdwise.llm.language import fit_languages, identify_languages
+from holdwise.llm.lexical_search import rank_documents
 from holdwise.llm.main_text import extract_main_text
 from holdwise.llm.mixing import mix_sources
 from holdwise.llm.near_duplicates import group_near_duplicates
 from holdwise.llm.packing import pack_documents
+from holdwise.llm.phrases import mine_collocations
 from holdwise.llm.quality import fit_quality, score_quality
+from holdwise.llm.token_files import read_token_files, write_token_files
 from holdwise.llm.url_rules import judge_urls
+from holdwise.session import work_root
 
 #: Which sites and sections may be used; the longest rule that fits decides.
 SITE_RULES = """
@@ -90,3 +95,21 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of every document, by runs of four words."""
     return group_near_duplicates(_read(spark, data_dir, "documents"), words=4)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, by the terms they share."""
+    return rank_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return mine_collocations(_read(spark, data_dir, "documents"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the compact files that all documents were
+    written to, with a checksum of the ids read back from them."""
+    path = f"{work_root(spark)}/holdwise/llm/tokens-{uuid4().hex}"
+    write_token_files(_read(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return read_token_files(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
