@@ -1,9 +1,9 @@
--- uses: _payload_once, _active_portfolio
+-- uses: _payload_once, _active_account
 WITH h AS (
   SELECT p.payload_id, p.book_id, p.captured_at, CAST(json_extract(p.j, '$') AS JSON[]) AS items
   FROM _payload_once p
   WHERE p.source = 'broker_holdings' AND p.body IS NOT NULL AND json_valid(p.body) AND json_type(p.j) = 'ARRAY'
-    AND EXISTS (SELECT 1 FROM _active_portfolio a WHERE a.active_ref IS NOT NULL AND a.book_id = p.book_id
+    AND EXISTS (SELECT 1 FROM _active_account a WHERE a.active_ref IS NOT NULL AND a.book_id = p.book_id
                 AND a.captured_at = p.captured_at AND a.active_ref = p.portfolio_ref)
 ),
 el AS (

@@ -1,3 +1,3 @@
--- uses: _active_portfolio
+-- uses: _active_account
 SELECT payload_id, book_id, captured_at, CAST(timezone('Australia/Brisbane', captured_at) AS DATE) AS date, active_ref
-FROM _active_portfolio WHERE active_ref IS NOT NULL
+FROM _active_account WHERE active_ref IS NOT NULL

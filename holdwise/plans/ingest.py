@@ -14,21 +14,10 @@ from holdwise.sources.payloads import balances_of, parse_responses, report_of
 PER_SOURCE_COLUMNS = ["payload_id", "position", "book_id", "date", "account", "amount_number", "amount_currency"]
 
 
-def source_balances(payload: DataFrame, source: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Balances given by the successful responses of one source."""
-    return balances_of(parse_responses(payload.where(F.col("source") == source), config)).select(
-        *PER_SOURCE_COLUMNS
-    )
-
-
-def broker_holdings_balances(payload: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Broker holdings need the portfolio lists of the same capture to find the active one."""
-    relevant = payload.where(F.col("source").isin("broker_portfolios", "broker_holdings"))
-    return (
-        balances_of(parse_responses(relevant, config))
-        .where(F.col("source") == "broker_holdings")
-        .select(*PER_SOURCE_COLUMNS)
-    )
+def source_balances(payload: DataFrame, *sources: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Balances given by the successful responses of some sources."""
+    responses = parse_responses(payload.where(F.col("source").isin(*sources)), config)
+    return balances_of(responses).select(*PER_SOURCE_COLUMNS)
 
 
 def stored_payloads(spark: SparkSession, store: str) -> DataFrame | None:

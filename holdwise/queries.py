@@ -371,29 +371,26 @@ def business_date(spark: SparkSession, data_dir: str, config: Config = DEFAULT_C
 
 
 def ingest_bank_accounts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    return ingest.source_balances(_payload(spark, data_dir), "bank", config)
+    return ingest.source_balances(_payload(spark, data_dir), "bank", config=config)
 
 
 def ingest_card_summary(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    return ingest.source_balances(_payload(spark, data_dir), "card", config)
+    return ingest.source_balances(_payload(spark, data_dir), "card", config=config)
 
 
 def ingest_linked_accounts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    return ingest.source_balances(_payload(spark, data_dir), "linked", config)
+    return ingest.source_balances(_payload(spark, data_dir), "linked", config=config)
 
 
 def ingest_broker_holdings(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    return ingest.broker_holdings_balances(_payload(spark, data_dir), config)
+    """Holdings need the lists of trading accounts of the same capture, which give no balances."""
+    sources = (payloads.TRADING_ACCOUNTS, payloads.HOLDINGS)
+    return ingest.source_balances(_payload(spark, data_dir), *sources, config=config)
 
 
 def active_trading_account(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Active broker portfolio named by each successful portfolio list."""
-    return (
-        payloads.active_trading_account(_payload(spark, data_dir), config)
-        .where("status = 'ok'")
-        .select("payload_id", "book_id", "captured_at", "date", "active_ref")
-        .dropDuplicates(["payload_id"])
-    )
+    """The active trading account named by each successful list of them."""
+    return payloads.active_trading_account(_payload(spark, data_dir), config).dropDuplicates(["payload_id"])
 
 
 def ingest_report(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -1,11 +1,12 @@
 """Streams equal their batch counterparts whatever the batch boundaries, arrival order,
 redeliveries and restarts."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
 
-from holdwise import queries
+from holdwise import queries, schemas
 from holdwise.config import DEFAULT_CONFIG
 from holdwise.sources import payloads
 from holdwise.sources.tables import read_payload, read_table
@@ -70,6 +71,32 @@ def test_stream_ingest_resumes_after_stop(spark, sf_small, tmp_path):
     assert same_rows(ingest_stream.ingested_balances(spark, root), expected)
 
 
+def test_holdings_wait_for_their_list_and_count_once(spark, tmp_path):
+    # made-up responses of two captures; the list of the first one comes two batches late
+    early, late = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 9)
+    holding = '[{"Code":"FUND","TotalUnits":%d}]'
+    accounts = '{"data":{"portfolios":[{"portfolioId":"p1","tradingStatusId":1}]}}'
+    batches = [
+        [(1, "broker_holdings", early, "p1", holding % 5), (2, "broker_holdings", early, "p2", holding % 6)],
+        [(3, "broker_portfolios", late, None, accounts), (4, "broker_holdings", late, "p1", holding % 7)],
+        [(5, "broker_portfolios", early, None, accounts)],
+        [(6, "broker_portfolios", early, None, accounts), (7, "broker_holdings", early, "p1", holding % 8)],
+    ]
+    root = str(tmp_path / "out")
+    handler = ingest_stream.IngestStream(spark, root)
+    held = []
+    for n, rows in enumerate(batches):
+        batch = spark.createDataFrame([(i, 1, *rest) for i, *rest in rows], schemas.PAYLOAD)
+        handler(batch, n)
+        handler(batch, n)  # delivered again after a failure
+        held.append(sorted((r.payload_id, int(r.amount_number)) for r in ingest_stream.ingested_balances(spark, root).collect()))
+    assert held == [[], [(4, 7)], [(1, 5), (4, 7)], [(1, 5), (4, 7), (7, 8)]]
+    written = spark.read.parquet(f"{root}/waiting").groupBy("batch_id").count().collect()
+    assert [tuple(row) for row in written] == [(0, 2)]  # waiting rows are written once, not carried along
+    report = {r.payload_id: r.status for r in ingest_stream.ingest_report(spark, root).collect()}
+    assert report == {1: "ok", 2: "failed", 3: "ok", 4: "ok", 5: "ok", 6: "ok", 7: "ok"}
+
+
 def test_stream_refresh_equals_batch_whatever_arrival_order(spark, sf_small, tmp_path):
     balance = read_table(spark, sf_small, "balance")
     landing = str(tmp_path / "landing")

@@ -17,28 +17,34 @@ from tests.compare import normalise
 AMOUNT = "123456789012.12345678"
 BODIES = {
     "bank": '{"data":[{"attributes":{"displayName":"A","accountType":"TRANSACTIONAL",'
-    '"balance":{"value":"%s","currencyCode":"AUD"}}}]}',
+    '"balance":{"value":%s,"currencyCode":"AUD"}}}]}',
     "card": '{"Accounts":[{"AccountNickName":"a card","AccountCurrentBalance":%s}]}',
     "linked": '{"linkedBanks":[{"accounts":[{"nickname":"A","balance":{"available":%s,"currency":"AUD"}}]}]}',
     "broker_holdings": '[{"Code":"FUND","TotalUnits":%s}]',
 }
 
 
-def responses(spark, suffix):
+def responses(spark, suffix="", amount=AMOUNT):
     when = dt.datetime(2024, 1, 1)
-    rows = [(n, 1, source, when, None, body % AMOUNT + suffix) for n, (source, body) in enumerate(BODIES.items())]
+    rows = [(n, 1, source, when, None, body % amount + suffix) for n, (source, body) in enumerate(BODIES.items())]
     rows = [(*r[:4], "p1" if r[2] == "broker_holdings" else None, r[5]) for r in rows]
     active = '{"data":{"portfolios":[{"portfolioId":"p1","tradingStatusId":1}]}}'
     rows.append((9, 1, "broker_portfolios", when, None, active))
     return payloads.parse_responses(spark.createDataFrame(rows, schemas.PAYLOAD)).where("payload_id < 9")
 
 
-def test_amounts_keep_every_digit(spark):
-    found = responses(spark, "").select("source", "status", F.col("items")[0]["amount_number"].cast("string")).collect()
+@pytest.mark.parametrize("amount", [AMOUNT, f'"{AMOUNT}"'])
+def test_amounts_keep_every_digit(spark, amount):
+    found = responses(spark, amount=amount).select("source", "status", F.col("items")[0]["amount_number"].cast("string")).collect()
     assert {tuple(r) for r in found} == {(source, "ok", AMOUNT) for source in BODIES}
 
 
-@pytest.mark.parametrize("suffix", [" trailing text", "{}", ",{}", " 1"])
+@pytest.mark.parametrize("amount", ['"12,50"', '"1,234.50"', '"12.5 AUD"', '""', "true", "null", "1234567890123", '"NaN"'])
+def test_amounts_that_are_not_decimal_numbers_fail_the_response(spark, amount):
+    assert {(r.status, len(r["items"])) for r in responses(spark, amount=amount).collect()} == {("failed", 0)}
+
+
+@pytest.mark.parametrize("suffix", [" trailing text", "{}", ",{}", " 1", "]", "] junk", ', "x"]'])
 def test_text_after_the_body_fails_the_response(spark, suffix):
     assert {r.status for r in responses(spark, suffix).collect()} == {"failed"}
 
