@@ -2,7 +2,9 @@
 
 Every page scores its own containers. The containers' paths, of tags and classes without
 numbers, are votes, which Spark adds up per host. Each page is then extracted again around
-the path that won on its host, so that odd pages profit from their neighbours.
+the path that won on its host. What surrounds the winning containers counts as part of the
+article only if it is the page's own: blocks that say the same on many pages of a host, such
+as slogans and legal notices, are left out, whatever they are called.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,10 +72,20 @@ CONTENT_WORDS = set("article content entry post story text body main".split())
 TAG_WEIGHT = {"article": 6.0, "main": 4.0, "body": 0.5}
 DEEPER_IF_KEEPS = 0.9
 
+#: Elements that end where the next one of these starts, unless a table or list lies between.
+CELLS, ROWS, ITEMS = {"td", "th"}, {"tr", "td", "th"}, {"li", "dt", "dd"}
+ENDED_BY = {"td": CELLS, "th": CELLS, "tr": ROWS, "tbody": ROWS, "tfoot": ROWS, "li": ITEMS, "dt": ITEMS, "dd": ITEMS}
+ENCLOSING = {"table", "ul", "ol", "dl"}
+
+#: A block is repeated if this many different pages of a host have it, and this share of them.
+REPEATED_ON = 3
+REPEATED_SHARE = 0.3
+
 
 class Element(NamedTuple):
     parent: int
-    path: str
+    path: str  # a hash of the tags and classes from the page down to here
+    depth: int
     weight: float  # 0 where it cannot be a container
     by_word: bool  # its class or id has a word for what is not part of the article
     mark: str  # what sets it apart from the article; empty if nothing does
@@ -92,10 +105,19 @@ def parse_page(source: str) -> Page:
     Missing end tags are supplied when an outer element ends, and end tags without a start
     are ignored.
     """
-    elements = [Element(0, "", 0.0, False, "", 1.0, "")]
+    elements = [Element(0, "", 0, 0.0, False, "", 1.0, "")]
     texts: list[tuple[int, str]] = []
     here = at = 0
-    in_article = 0
+    opened: dict[str, int] = defaultdict(int)  # how many elements of each tag are open
+
+    def close(outermost: int) -> int:
+        """End `outermost` and all elements inside it; gives the one around it."""
+        inner = here
+        while inner >= outermost:
+            opened[elements[inner].tag] -= 1
+            inner = elements[inner].parent
+        return inner
+
     skipped: dict[int, int] | None = None
     while True:
         tag = TAG.search(source, at)
@@ -111,12 +133,11 @@ def parse_page(source: str) -> Page:
         if name not in INLINE:
             texts.append((here, " "))
         if tag["end"]:
-            opened = here
-            while opened and elements[opened].tag != name:
-                opened = elements[opened].parent
-            if opened:
-                in_article -= _articles_between(elements, here, opened)
-                here = elements[opened].parent
+            if opened[name]:
+                ended = here
+                while elements[ended].tag != name:
+                    ended = elements[ended].parent
+                here = close(ended)
         elif name in RAW:
             end = RAW_END[name].search(source, at)
             at = end.end() if end else at if tag["attributes"].endswith("/") else len(source)
@@ -125,8 +146,16 @@ def parse_page(source: str) -> Page:
                 skipped = _skipped_elements(source, tag.start())
             at = skipped.get(tag.start(), at)
         elif name not in VOID:
-            here = _open(elements, here, name, tag["attributes"], in_article > 0)
-            in_article += name == "article"
+            if name in ENDED_BY and any(opened[tag_name] for tag_name in ENDED_BY[name]):
+                ended, inner = 0, here
+                while inner and elements[inner].tag not in ENCLOSING:
+                    if elements[inner].tag in ENDED_BY[name]:
+                        ended = inner
+                    inner = elements[inner].parent
+                if ended:
+                    here = close(ended)
+            here = _open(elements, here, name, tag["attributes"], opened["article"] > 0)
+            opened[name] += 1
 
 
 def _skipped_elements(source: str, at: int) -> dict[int, int]:
@@ -143,14 +172,6 @@ def _skipped_elements(source: str, at: int) -> dict[int, int]:
     return ends
 
 
-def _articles_between(elements: list[Element], inner: int, outer: int) -> int:
-    count = elements[outer].tag == "article"
-    while inner != outer:
-        count += elements[inner].tag == "article"
-        inner = elements[inner].parent
-    return count
-
-
 class Marks(NamedTuple):
     """What an element's attributes say of it."""
 
@@ -177,15 +198,15 @@ def _open(elements: list[Element], parent: int, name: str, attributes: str, in_a
         marks.header and not in_article and name != "body"
     )
     by_tag = marks.hidden or name in DROPPED_TAGS or (name == "header" and not in_article)
-    path, weight = elements[parent].path, 0.0
+    path, depth, weight = elements[parent].path, elements[parent].depth, 0.0
     mark = f"{path} {name}.{marks.classes}" if by_word or by_tag else ""
     chance = 1.0
     if mark:
         chance = 0.0 if marks.hidden or (by_tag and name not in WRAPPER_TAGS) else 1.0 if by_tag else 0.5
     if name in CONTAINERS:
-        path = f"{path}>{name}.{marks.classes}" if marks.classes else f"{path}>{name}"
+        path, depth = xxhash.xxh64_hexdigest(f"{path}>{name}.{marks.classes}"), depth + 1
         weight = TAG_WEIGHT.get(name, 1.0) * (2.0 if marks.content else 1.0)
-    elements.append(Element(parent, path, weight, marks.dropped, mark, chance, name))
+    elements.append(Element(parent, path, depth, weight, marks.dropped, mark, chance, name))
     return len(elements) - 1
 
 
@@ -235,6 +256,7 @@ def score_containers(page: Page) -> dict[str, float]:
     for element, text in page.texts:
         size[element] += len(text.strip()) * (0.2 if page.elements[element].tag == "a" else 1.0)
     scores: dict[str, float] = defaultdict(float)
+    depth = {element.path: element.depth for element in page.elements}
     for n in range(len(page.elements) - 1, 0, -1):
         element = page.elements[n]
         size[element.parent] += size[n]
@@ -242,17 +264,33 @@ def score_containers(page: Page) -> dict[str, float]:
             scores[element.path] += size[n] * element.weight
     best = max(scores.values(), default=0.0)
     if best:
-        near = max((path.count(">"), path) for path, score in scores.items() if score >= DEEPER_IF_KEEPS * best)[1]
+        near = max((depth[path], path) for path, score in scores.items() if score >= DEEPER_IF_KEEPS * best)[1]
         scores[near] = 1.01 * best
     return scores
 
 
-def text_at(page: Page, path: str | None) -> str:
+def block_marks(page: Page) -> dict[int, int]:
+    """A number for each container with text, the same wherever its path and text are the same."""
+    marks = [0] * len(page.elements)
+    for n, text in page.texts:
+        if words := text.strip():
+            marks[n] += xxhash.xxh64_intdigest(words)
+    for n in range(len(page.elements) - 1, 0, -1):
+        marks[page.elements[n].parent] += marks[n]
+    return {
+        n: xxhash.xxh64_intdigest(f"{element.path} {marks[n] % 2**64}") >> 1
+        for n, element in enumerate(page.elements)
+        if element.weight and marks[n] and not page.dropped[n]
+    }
+
+
+def text_at(page: Page, path: str | None, repeated: frozenset[int] = frozenset()) -> str:
     """The text of the article that the containers at `path` belong to, or those at the page's
     own best path if it has none there. White space becomes one blank.
 
     The article reaches as far as the outermost main element around them, else the outermost
-    article element, else the whole page. Of it, only menus outside the containers are left out.
+    article element, else the whole page. Of it, only menus and `repeated` blocks outside the
+    containers are left out.
     """
     if path is None or all(e.path != path or gone for e, gone in zip(page.elements, page.dropped, strict=True)):
         scores = score_containers(page)
@@ -262,7 +300,7 @@ def text_at(page: Page, path: str | None) -> str:
     for n, outermost in enumerate(_articles(page.elements)):
         if chosen[n] and not page.dropped[n]:
             taken[outermost] = True
-    menu = _menus(page, chosen)
+    menu = _set_apart(page, chosen, repeated)
     for n, element in enumerate(page.elements[1:], 1):
         chosen[n] |= chosen[element.parent]
         taken[n] = chosen[n] or ((taken[n] or taken[element.parent]) and not menu[n])
@@ -278,9 +316,10 @@ def _articles(elements: list[Element]) -> list[int]:
     return [main or article for main, article in zip(mains, articles, strict=True)]
 
 
-def _menus(page: Page, chosen: list[bool]) -> list[bool]:
-    """Which blocks are menus without a mark: they have several links with more text than there
-    is outside them, and neither a chosen element nor the page's headline."""
+def _set_apart(page: Page, chosen: list[bool], repeated: frozenset[int]) -> list[bool]:
+    """Which blocks are `repeated`, or menus without a mark: those have several links with more
+    text than there is outside them. A block with a chosen element or the page's headline is
+    neither."""
     size = len(page.elements)
     links, linked, plain, in_link = [0] * size, [0] * size, [0] * size, [False] * size
     holds = [here or element.tag == "h1" for here, element in zip(chosen, page.elements, strict=True)]
@@ -294,10 +333,11 @@ def _menus(page: Page, chosen: list[bool]) -> list[bool]:
         for counted in (links, linked, plain):
             counted[parent] += counted[n]
         holds[parent] |= holds[n]
-    return [
-        element.tag in MENU_BLOCKS and links[n] > 1 and linked[n] > plain[n] and not holds[n]
-        for n, element in enumerate(page.elements)
-    ]
+    menus = [e.tag in MENU_BLOCKS and links[n] > 1 and linked[n] > plain[n] for n, e in enumerate(page.elements)]
+    if repeated:
+        for n, mark in block_marks(page).items():
+            menus[n] |= mark in repeated
+    return [menu and not here for menu, here in zip(menus, holds, strict=True)]
 
 
 def vote_on_paths(pages: DataFrame) -> DataFrame:
@@ -328,6 +368,30 @@ def vote_on_paths(pages: DataFrame) -> DataFrame:
     )
 
 
+def repeated_blocks(pages: DataFrame) -> DataFrame:
+    """The blocks that many different pages of a host share (columns host and repeated, an
+    array). Copies of a page count once. As each block is on a good share of the host's
+    pages, their number is bounded by that of the blocks of a page."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = set()
+            for host, source in zip(batch["host"].to_pylist(), batch["html"], strict=True):
+                blocks = set(block_marks(parse_page(source.as_py() or "")).values())
+                whole = sum(blocks) % 2**63
+                rows.update((host, block, whole) for block in (*blocks, None))
+            columns = zip(*rows, strict=True) if rows else ((), (), ())
+            types = (pa.string(), pa.int64(), pa.int64())
+            arrays = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["host", "block", "page"])
+
+    seen = pages.select("host", "html").mapInArrow(mark, "host string, block long, page long").distinct()
+    counts = staged(seen.groupBy("host", "block").count().where((F.col("count") >= REPEATED_ON) | F.col("block").isNull()), "blocks")
+    sizes = counts.where("block IS NULL").select("host", F.col("count").alias("pages"))
+    often = counts.where("block IS NOT NULL").join(sizes, "host").where(F.col("count") >= REPEATED_SHARE * F.col("pages"))
+    return often.groupBy("host").agg(F.collect_list("block").alias("repeated"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: the article without menus, site headers, footers,
     sidebars, notices, adverts, forms, scripts, styles, markup and reader comments.
@@ -338,17 +402,18 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     located = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
     # written first, so that Spark knows its size and broadcasts it only if it is small
-    winners = staged(vote_on_paths(located), "main-paths")
+    winners = staged(vote_on_paths(located).join(repeated_blocks(located), "host", "left"), "main-paths")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = zip(batch["html"], batch["main_path"].to_pylist(), strict=True)
-            texts = pa.array([text_at(parse_page(source.as_py() or ""), path) for source, path in rows], pa.string())
+            rows = zip(batch["html"], batch["main_path"].to_pylist(), batch["repeated"].to_pylist(), strict=True)
+            texts = [text_at(parse_page(source.as_py() or ""), path, frozenset(shared or ())) for source, path, shared in rows]
+            texts = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], texts], names=["page_id", "url", "text"])
 
     return (
         located.join(winners, "host", "left")
-        .select("page_id", "url", "html", "main_path")
+        .select("page_id", "url", "html", "main_path", "repeated")
         .mapInArrow(extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
