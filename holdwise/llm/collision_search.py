@@ -5,7 +5,8 @@ window per order widens step by step (virtual rehashing) until enough vectors li
 of the windows; those are verified by their exact inner product.
 
 Largest inner product becomes smallest distance by one more component that gives all
-vectors the same norm.
+vectors the same norm. That only separates vectors whose norms are much alike, so vectors
+are searched in bands of norms, longest first, until no shorter vector can be among the best.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from holdwise.llm.vector_blocks import best_of, search_blocks, usable_vectors
 WIDENING = 1.06  # ratio of a window's width to the one before
 STEPS = 120
 SMALLEST_WINDOW = 0.01  # in the norm of the longest vector
+BANDS_PER_DOUBLING = 2
 MARKS = 128  # places in each sorted order at which a window can end
 
 
@@ -81,28 +83,41 @@ def nearest_vectors(
 
     Reads vec_id and embedding; other columns are ignored. Returns query_id, rank (from 1),
     vec_id and score (the inner product in double precision), ties to the smaller vec_id.
-    In every block of vectors, at least `verified_least` plus `verified_share` of them are
-    verified: those in at least `most_windows` of the query's windows. Vectors that are
+    In every block of vectors, at least `verified_least` plus `verified_share` of those with
+    norms alike are verified: the ones in at least `most_windows` of the query's windows.
+    Where no more than that are alike, all of them are. Vectors that are
     null, empty or zero, or hold null or non-finite components, take no part; vectors of
     different lengths don't meet; rows that share an id never find each other.
     """
     vectors = usable_vectors(embeddings).where(F.exists("embedding", lambda x: x != 0))
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    longest = vectors.agg(F.max(norm)).first()[0] or 1.0
 
     def search(ids, vectors, asked, wanted):
-        scaled = vectors / longest
-        rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1)))
-        index = SortedProjections(np.column_stack([scaled, rest]), bases)
-        threshold = int(most_windows * index.directions.shape[1])
-        needed = min(len(ids), int(verified_least + verified_share * len(ids)))
-        found, step = [], STEPS // 2
-        for query_id, query in zip(asked, wanted, strict=True):
-            unit = np.append(query / np.linalg.norm(query), 0.0)
-            near, step = index.candidates(unit, needed, threshold, step)
-            rows = bitmaps.rows_of(near)
-            rows = rows[ids[rows] != query_id]
-            found.append(best_of(rows, (vectors[rows] * query).sum(1), k))
+        largest = np.abs(vectors).max(1)
+        norms = largest * np.sqrt(((vectors / largest[:, None]) ** 2).sum(1))
+        band = np.floor(BANDS_PER_DOUBLING * np.log2(norms))
+        found = [(np.array([], np.int64), np.array([])) for _ in asked]
+        for one in np.unique(band)[::-1]:
+            members = np.flatnonzero(band == one)
+            longest = norms[members].max()
+            needed = int(verified_least + verified_share * len(members))
+            index, step = None, STEPS // 2
+            if needed < len(members):
+                scaled = vectors[members] / longest
+                rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1)))
+                index = SortedProjections(np.column_stack([scaled, rest]), bases)
+            for n, (query_id, query) in enumerate(zip(asked, wanted, strict=True)):
+                rows, scores = found[n]
+                length = np.linalg.norm(query)
+                if len(rows) == k and scores[-1] > 1.001 * longest * length:
+                    continue  # no vector of this band reaches the last of the best
+                near = members
+                if index:
+                    threshold = int(most_windows * index.directions.shape[1])
+                    chosen, step = index.candidates(np.append(query / length, 0.0), needed, threshold, step)
+                    near = members[bitmaps.rows_of(chosen)]
+                near = near[ids[near] != query_id]
+                rows, order = np.unique(np.concatenate([rows, near]), return_index=True)
+                found[n] = best_of(rows, np.concatenate([scores, (vectors[near] * query).sum(1)])[order], k)
         return found
 
     return search_blocks(vectors, is_query, search, k, "double").withColumn("rank", F.col("rank").cast("int"))
