@@ -55,13 +55,14 @@ def blocked_bloom_filter(keys: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _possible_rules(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """Keys of all rules that could fit: every host suffix at a dot, with every path prefix
-    of a listed length."""
-    labels = F.split(host, r"\.")
-    hosts = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), ".")
-    )
+def _possible_rules(host: Column, path: Column, longest_host: int, path_lengths: list[int]) -> Column:
+    """Keys of all rules that could fit: every host suffix at a dot that is no longer than
+    the longest listed host, with every path prefix of a listed length."""
+    # of a longer host, the end with one more character, whose first label is cut off or empty
+    whole = F.length(host) <= longest_host
+    labels = F.split(F.when(whole, host).otherwise(F.right(host, F.lit(longest_host + 1))), r"\.")
+    labels = F.when(whole, labels).otherwise(F.slice(labels, 2, F.size(labels)))
+    hosts = F.transform(labels, lambda _, n: F.array_join(F.slice(labels, n + 1, F.size(labels)), "."))
     prefixes = F.filter(
         F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in path_lengths]),
         lambda prefix: prefix.isNotNull(),
@@ -84,6 +85,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", filte
     listed = rules.select(F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "verdict")
     # one value per distinct length, so no more than the longest listed path
     path_lengths = sorted(r[0] for r in rules.select(F.length("path")).distinct().collect())
+    longest_host = rules.agg(F.max(F.length("host"))).first()[0] or 0
     bloom = blocked_bloom_filter(listed, filter_words)
     judged = ["page_id", "url", "copies"]
 
@@ -95,7 +97,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", filte
         pages.groupBy("page_id", "url")
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("bloom", bloom.scalar())
-        .withColumn("keys", _possible_rules(url_host(F.col("url")), url_path(F.col("url")), path_lengths))
+        .withColumn("keys", _possible_rules(url_host(F.col("url")), url_path(F.col("url")), longest_host, path_lengths))
         .select(*judged, F.explode_outer(F.filter("keys", possibly_listed)).alias("key"))
     )
     strongest = F.max(F.when(F.col("verdict").isNotNull(), F.struct(F.length("key"), "host_length", "key", "verdict")))
