@@ -79,7 +79,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in windows of 4096 tokens, with a checksum
     of its ids."""
     pieces = pack_documents(_read(spark, data_dir, "documents"), tokenizer_file())
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -237,3 +237,25 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     lines = spark.read.option("lineSep", RECORD_END.decode()).text(path)
     return lines.select(F.col("value").cast("binary")).mapInArrow(parse, WARC_RECORD)
+
+
+def with_referred(records: DataFrame, name: str) -> DataFrame:
+    """`records` (from `read_warc`) with `referred`: for revisits, the value that the response
+    they refer to has in column `name`; null for responses, and where that one is missing."""
+    revisits = records.where("record_type = 'revisit'")
+    responses = records.where("record_type != 'revisit'")
+    payloads = responses.select(F.col("record_id").alias("refers_to"), F.col(name).alias("referred"))
+    found = revisits.join(payloads, "refers_to", "left").select(*records.columns, "referred")
+    return found.unionByName(responses.withColumn("referred", F.lit(None).cast(records.schema[name].dataType)))
+
+
+def convert_archives(archives: DataFrame, path: str, preference: Column) -> DataFrame:
+    """Convert ARC files (path, content) to WARC files in the new folder `path`, and read those.
+
+    Other columns are ignored; null contents and files that are no archives hold no records,
+    and an empty table gives an empty folder. Records with equal payloads of 1,000 bytes or
+    more are stored once (see `write_warc`). Repeated files give repeated records, which then
+    revisit each other's payloads.
+    """
+    write_warc(read_arc(archives), path, preference)
+    return read_warc(archives.sparkSession, path)

@@ -2,6 +2,7 @@
 are made up for the tests."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -38,6 +39,31 @@ def test_url_verdicts(spark):
     assert judge_urls(pages.limit(0), spark.sql(SITE_RULES)).isEmpty()
 
 
+def test_hosts_of_many_labels(spark):
+    """All suffixes of a host as long as this one would take gigabytes."""
+    long = "a." * 20_000
+    urls = {f"http://{long}example.org/es/": "example.org/es/", f"http://{long[:-1]}example.org/es/": "org/", f"http://{long}de": None}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert [r.rule for r in judge_urls(pages, spark.sql(SITE_RULES)).orderBy("page_id").collect()] == list(urls.values())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_url_verdicts_match_a_plain_search(spark, seed):
+    pick = random.Random(seed)
+    hosts = [".".join(pick.choices(["a", "b", "ab", "org"], k=pick.randint(1, 4))) for _ in range(60)]
+    paths = ["/" + "".join(pick.choices("xy/", k=pick.randint(0, 4))) for _ in range(60)]
+    listed = {(h, p): pick.choice(["allow", "block"]) for h, p in zip(hosts[:25], paths[:25], strict=True)}
+    urls = [f"http://{pick.choice(hosts)}{pick.choice(paths)}" for _ in range(200)]
+    expected = []
+    for n, url in enumerate(urls):
+        host, _, path = url.removeprefix("http://").partition("/")
+        fits = [(len(h + p), len(h), h + p) for h, p in listed if f".{host}".endswith(f".{h}") and f"/{path}".startswith(p)]
+        expected.append((n, max(fits)[2] if fits else None))
+    rules = spark.createDataFrame([(*key, verdict) for key, verdict in listed.items()], "host string, path string, verdict string")
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert [(r.page_id, r.rule) for r in found.orderBy("page_id").collect()] == expected
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><article>";</script></head><body>
 <header class="site">Site name</header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">We use cookies</div>
 %s<aside>Aside</aside><section id="comments"><p>First!</p></section><footer>Imprint</footer></body></html>"""
@@ -54,6 +80,33 @@ def test_main_text(spark):
     assert (text[5], text[6], text[7]) == ("", "", "cut")
 
 
+def test_blocks_that_a_host_repeats_are_left_out(spark):
+    """No tag or class tells the slogan and the notice from the text; only other pages do."""
+    pick = random.Random(2)
+    rows, expected = [], {}
+    for n in range(40):
+        text = " ".join("".join(pick.choices("abcdefg", k=5)) for _ in range(60))
+        around = ("<div class='top'>Our slogan</div>", "<div class='legal'>All rights <b>reserved</b></div>") if n % 4 else ("", "<div>Once</div>")
+        rows.append((n, f"http://{'h' if n < 30 else n}.org/{n}", f"<body>{around[0]}<div class='c{n}'>{text}</div>{around[1]}</body>"))
+        alone = n >= 30 and n % 4
+        expected[n] = f"Our slogan {text} All rights reserved" if alone else text if n % 4 else f"{text} Once"
+    rows += [(100 + n, f"http://copies.org/{n}", rows[1][2]) for n in range(9)]  # one page has no neighbours to compare
+    expected |= {100 + n: f"Our slogan {expected[1]} All rights reserved" for n in range(9)}
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(table).collect()} == expected
+    assert extract_main_text(table.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("cell", ["<td>x ", "<tr><td>x ", "<li>x ", "<div>x ", "<b>x</i> "])
+def test_pages_without_end_tags_are_read_in_linear_time(cell):
+    assert own_text(f"<table>{cell * 50_000}") == ("x " * 50_000).strip()
+
+
+def test_cells_end_where_the_next_one_starts():
+    page = parse_page("<table><tr><td>a<table><tr><td>b</table>c<td>d<tr><td>e</table>f")
+    assert max(e.depth for e in page.elements) == 2 and own_text("<td>a<td class=footer>b<td>c") == "a c"
+
+
 def own_text(source):
     """The text of a page that has no neighbours."""
     return text_at(parse_page(source), None)
@@ -190,6 +243,20 @@ def test_approximate_search_recall(spark):
     assert nearest_vectors(table.limit(0), F.col("vec_id") % 200 == 0).isEmpty()
 
 
+@pytest.mark.parametrize("lengths", ["one long", "all kinds"])
+def test_approximate_search_recall_for_any_norms(spark, lengths):
+    made = np.random.default_rng(6).standard_normal((12_000, 24))
+    made /= np.linalg.norm(made, axis=1)[:, None]
+    if lengths == "one long":
+        made[7] *= 30
+    else:
+        made *= np.exp(np.random.default_rng(7).standard_normal(len(made)) * 2)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") % 300 == 0).collect()
+    truth = {(q, i) for q, _, i, _ in brute_force(made, range(0, 12_000, 300), 20)}
+    assert len(found) == len(truth) and sum((r.query_id, r.vec_id) in truth for r in found) >= 0.95 * len(truth)
+
+
 def test_approximate_search_leaves_out_unusable_vectors(spark):
     _, table = vectors(spark, 900)
     found = nearest_vectors(table, F.col("vec_id") % 20 == 0).collect()
