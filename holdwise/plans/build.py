@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.plans import allocation, reports, valuation
+from holdwise.plans import allocation, valuation
+from holdwise.sources.book_store import write_counted
 from holdwise.sources.published import commit_version, read_published, write_version
 
 
@@ -22,45 +23,19 @@ def build_derived_tables(
     and return the published rebalance table.
 
     Each table is read back from storage before the next one uses it, so later steps
-    never recompute earlier ones and a lost executor only repeats the current step.
+    never recompute earlier ones and a lost executor only repeats the current step. Rows are
+    counted while they are written.
     """
-    write_version([("valued_balance", valuation.valued_balance(balance, price, config))], root, version)
-    write_version([("latest_balance", valuation.latest_balance(balance, price, config))], root, version)
-    latest = read_published(spark, root, "latest_balance", version)
-    rebalanced = allocation.rebalance(allocation.asset_rollup(latest, config), targets)
-    write_version([("rebalance", rebalanced)], root, version)
-    counts = reports.table_counts(
-        read_published(spark, root, "valued_balance", version),
-        latest,
-        read_published(spark, root, "rebalance", version),
-    )
-    names = write_version([("table_counts", counts)], root, version)
-    commit_version(spark, root, version, ["valued_balance", "latest_balance", "rebalance", *names])
-    return read_published(spark, root, "rebalance", version)
-
-
-def publish_books(
-    spark: SparkSession,
-    books: DataFrame,
-    balance: DataFrame,
-    price: DataFrame,
-    targets: DataFrame,
-    root: str,
-    version: str,
-    config: Config = DEFAULT_CONFIG,
-) -> list[str]:
-    """Write the three tables for `books` (column book_id) alone; `balance` holds all entries
-    of those books. Returns the names of the tables written, for the manifest that makes them
-    current."""
-    names = write_version(
-        [
-            ("books", books),
-            ("valued_balance", valuation.valued_balance(balance, price, config)),
-            ("latest_balance", valuation.latest_balance(balance, price, config)),
-        ],
-        root,
-        version,
-    )
-    latest = read_published(spark, root, "latest_balance", version)
-    rebalanced = allocation.rebalance(allocation.asset_rollup(latest, config), targets)
-    return names + write_version([("rebalance", rebalanced)], root, version)
+    counts = {}
+
+    def publish(name: str, table: DataFrame) -> DataFrame:
+        counts[name] = write_counted(table, f"{root}/{name}/v={version}")
+        return read_published(spark, root, name, version)
+
+    publish("valued_balance", valuation.valued_balance(balance, price, config))
+    latest = publish("latest_balance", valuation.latest_balance(balance, price, config))
+    rebalanced = publish("rebalance", allocation.rebalance(allocation.asset_rollup(latest, config), targets))
+    counted = spark.createDataFrame(list(counts.items()), "table_name string, n_rows long").coalesce(1)
+    write_version([("table_counts", counted)], root, version)
+    commit_version(spark, root, version, [*counts, "table_counts"])
+    return rebalanced

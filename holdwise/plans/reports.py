@@ -79,12 +79,3 @@ def drift_top_books(rebalanced: DataFrame, n: int = 100) -> DataFrame:
         "change",
         "change_value",
     )
-
-
-def table_counts(valued: DataFrame, latest: DataFrame, rebalanced: DataFrame) -> DataFrame:
-    """Row counts of the three published tables."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-        for name, df in (("valued_balance", valued), ("latest_balance", latest), ("rebalance", rebalanced))
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])

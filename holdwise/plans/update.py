@@ -1,29 +1,68 @@
-"""A lasting store of balance entries whose published tables follow it book by book.
-
-The store and the tables share one manifest: entries and published rows of a version count
-only once its manifest is written. A run that fails leaves nothing visible and is repeated
-under a new version.
-"""
+"""Keep the published tables of a lasting store current, book by book."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdwise import schemas
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.plans import allocation, reports
-from holdwise.plans.build import publish_books
+from holdwise.plans import allocation, valuation
 from holdwise.plans.ingest import new_entries
+from holdwise.sources.book_store import BASE_LEVEL, BY_BOOK, BookStore, Snapshot, book_bucket
 from holdwise.sources.payloads import balances_of, parse_responses, report_of
-from holdwise.sources.published import BY_BOOK, commit_version, read_by_book, read_published, write_version
 
 
-def stored_entries(spark: SparkSession, root: str) -> DataFrame:
-    """All entries of the store, with the payload_id of those that came from a response."""
-    finished = spark.read.schema("version string").json(f"{root}/_manifest").select(F.col("version").cast("long").alias("v"))
-    entries = spark.read.parquet(f"{root}/balance").withColumn("v", F.col("v").cast("long"))
-    return entries.join(finished, "v", "left_semi").drop("v")
+def open_store(spark: SparkSession, root: str, config: Config = DEFAULT_CONFIG) -> BookStore:
+    return BookStore(spark, root, config.book_buckets)
+
+
+def touched_buckets(books: DataFrame, config: Config) -> list[int]:
+    """The buckets of some books: at most `book_buckets` small integers."""
+    return [row[0] for row in books.select(book_bucket(config.book_buckets)).distinct().collect()]
+
+
+def publish_books(
+    store: BookStore,
+    before: Snapshot,
+    version: str,
+    added: DataFrame,
+    price: DataFrame,
+    targets: DataFrame,
+    config: Config = DEFAULT_CONFIG,
+    level: int = 0,
+) -> Snapshot:
+    """Add entries to the store and publish the books that they touch, and no others.
+
+    `before` is the store as it was. Reads only the buckets of those books. Returns the new
+    snapshot, which is current from then on.
+    """
+    part = f"{version}-{level}"
+    now, _ = store.write(replace(before, version=version), "balance", added, part)
+    new = store.rows(now, "balance", [part]).drop("part")
+    now, _ = store.write(now, "books", new.select("book_id").distinct(), part)
+    books = store.rows(now, "books", [part]).select("book_id")
+    buckets = touched_buckets(books, config) if before.parts else None
+    entries = store.rows(now, "balance", before.parts, buckets).drop("part").join(books, "book_id", "left_semi").unionByName(new)
+
+    written = {}
+    now, written["valued_balance"] = store.write(now, "valued_balance", valuation.valued_balance(entries, price, config), part)
+    now, written["latest_balance"] = store.write(now, "latest_balance", valuation.latest_balance(entries, price, config), part)
+    latest = store.rows(now, "latest_balance", [part]).drop("part")
+    rebalanced = allocation.rebalance(allocation.asset_rollup(latest, config), targets)
+    now, written["rebalance"] = store.write(now, "rebalance", rebalanced, part)
+
+    counts = dict(written)
+    if before.parts:
+        for name in BY_BOOK:
+            replaced = store.current(before, name, buckets).join(books, "book_id", "left_semi").count()
+            counts[name] += before.counts[name] - replaced
+    max_id = max(before.max_id, new.agg(F.max("id")).first()[0] or 0)
+    now = store.merged(replace(now, parts=(*before.parts, part), counts=counts, max_id=max_id))
+    store.commit(now)
+    return now
 
 
 def start_store(
@@ -37,10 +76,7 @@ def start_store(
 ) -> None:
     """A store that holds `balance`, with the tables of all its books published."""
     entries = balance.select(*schemas.BALANCE.fieldNames(), F.lit(None).cast("long").alias("payload_id"))
-    names = write_version([("balance", entries)], root, version)
-    entries = read_published(spark, root, "balance", version).drop("payload_id")
-    names += publish_books(spark, entries.select("book_id").distinct(), entries, price, targets, root, version, config)
-    commit_version(spark, root, version, names)
+    publish_books(open_store(spark, root, config), Snapshot(), version, entries, price, targets, config, BASE_LEVEL)
 
 
 def _size_and_total(valued: DataFrame, latest: DataFrame, when: str, config: Config) -> DataFrame:
@@ -63,31 +99,34 @@ def update_store(
     books that they touch and no others.
 
     Returns one row per such book: its new entries, their earliest date, and its valued rows
-    and total before and after. Without new entries the new version is empty.
+    and total before and after. Without new entries the store stays as it is.
     """
-    parse_responses(payload, config).write.parquet(f"{root}/responses/v={version}")
+    store = open_store(spark, root, config)
+    before = store.snapshot(version)
+    parse_responses(payload, config).write.mode("overwrite").parquet(f"{root}/responses/v={version}")
     responses = spark.read.parquet(f"{root}/responses/v={version}")
-    report_of(responses).write.parquet(f"{root}/report/v={version}")
-    stored = stored_entries(spark, root)
-    held = stored.where("payload_id IS NOT NULL").select("payload_id").distinct()
-    ingested = balances_of(responses).join(held, "payload_id", "left_anti")
-    names = write_version([("balance", new_entries(stored, ingested, "payload_id"))], root, version)
-    added = read_published(spark, root, "balance", version)
+    report_of(responses).write.mode("overwrite").parquet(f"{root}/report/v={version}")
+    ingested = balances_of(responses)
+    landed = touched_buckets(ingested, config)
+    held = store.rows(before, "balance", before.parts, landed).where("payload_id IS NOT NULL").select("payload_id").distinct()
+    added = new_entries(before.max_id, ingested.join(held, "payload_id", "left_anti"), "payload_id")
+    added.write.mode("overwrite").parquet(f"{root}/added/v={version}")
+    added = spark.read.schema(added.schema).parquet(f"{root}/added/v={version}")
+
     changes = added.groupBy("book_id").agg(
         F.count(F.lit(1)).alias("n_new_entries"), F.min("date").alias("first_new_date")
     )
-    touched = changes.select("book_id")
-    valued, latest = (
-        read_published(spark, root, name).join(touched, "book_id", "left_semi") for name in ("valued_balance", "latest_balance")
-    )
-    before = _size_and_total(valued, latest, "before", config)
-
-    entries = stored.unionByName(added).drop("payload_id").join(touched, "book_id", "left_semi")
-    names += publish_books(spark, touched, entries, price, targets, root, version, config)
-    valued, latest = (read_published(spark, root, name, version) for name in ("valued_balance", "latest_balance"))
-    after = _size_and_total(valued, latest, "after", config)
-
-    summary = changes.join(before, "book_id", "left").join(after, "book_id", "left").select(
+    after = before if added.isEmpty() else publish_books(store, before, version, added, price, targets, config)
+    books, buckets = added.select("book_id").distinct(), touched_buckets(added, config)
+    sizes = [
+        _size_and_total(
+            *[store.current(snapshot, name, buckets).join(books, "book_id", "left_semi") for name in ("valued_balance", "latest_balance")],
+            when,
+            config,
+        )
+        for when, snapshot in (("before", before), ("after", after))
+    ]
+    return changes.join(sizes[0], "book_id", "left").join(sizes[1], "book_id", "left").select(
         "book_id",
         "n_new_entries",
         "first_new_date",
@@ -96,7 +135,3 @@ def update_store(
         "total_before",
         "total_after",
     )
-    counts = reports.table_counts(*[read_by_book(spark, root, name, unfinished=version) for name in BY_BOOK])
-    names += write_version([("changes", summary), ("table_counts", counts)], root, version)
-    commit_version(spark, root, version, names)
-    return read_published(spark, root, "changes", version)

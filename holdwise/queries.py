@@ -17,7 +17,7 @@ from holdwise.functions.scalar import business_date as business_date_expr
 from holdwise.plans import allocation, build, checks, history, ingest, ledger, reports, update, valuation
 from holdwise.session import job_dir, new_run_id
 from holdwise.sources import payloads
-from holdwise.sources.published import read_published, write_version
+from holdwise.sources.published import read_published
 from holdwise.sources.tables import read_inputs, read_payload, read_table
 from holdwise.streaming import ingest as ingest_stream
 from holdwise.streaming import ledger as ledger_stream
@@ -197,16 +197,9 @@ def drift_top_books(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 
 def table_counts(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Row counts of the three derived tables, stored beside the published ones."""
-    inputs = read_inputs(spark, data_dir)
-    counts = reports.table_counts(
-        valuation.valued_balance(inputs.balance, inputs.price, config),
-        valuation.latest_balance(inputs.balance, inputs.price, config),
-        rebalance_from(inputs.balance, inputs.price, inputs.targets, config),
-    )
-    root, version = job_dir(spark, "published", data_dir), new_run_id()
-    write_version([("table_counts", counts)], root, version)
-    return read_published(spark, root, "table_counts", version)
+    """Publish the three derived tables and return their row counts, taken while writing them."""
+    build_derived_tables(spark, data_dir, config)
+    return read_published(spark, job_dir(spark, "published", data_dir), "table_counts")
 
 
 # Review and data quality -----------------------------------------------------------------
@@ -403,17 +396,15 @@ def ingest_payloads(spark: SparkSession, data_dir: str, config: Config = DEFAULT
 
 
 def scheduled_update(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Scheduled run: ingest new responses, append them as ledger entries, rebuild and
-    publish the derived tables; returns the new rebalancing table."""
+    """Scheduled run: ingest the responses, add the entries that no earlier run added, also to
+    the ledger, rebuild and publish the derived tables; returns the new rebalancing table."""
     run = new_run_id()
     base = job_dir(spark, "scheduled", data_dir)
     inputs = read_inputs(spark, data_dir)
     ingested = ingest.ingest(spark, _payload(spark, data_dir), f"{base}/ingest", run, config)
-    ingest.new_entries(inputs.balance, ingested).write.parquet(f"{base}/new_balance/run={run}")
-    added = spark.read.parquet(f"{base}/new_balance/run={run}")
-    ledger.append_to_ledger(added, f"{base}/ledger", run)
+    entries = ingest.add_entries(spark, inputs.balance, ingested, base, run)
     return build.build_derived_tables(
-        spark, inputs.balance.unionByName(added), inputs.price, inputs.targets, f"{base}/published", run, config
+        spark, inputs.balance.unionByName(entries), inputs.price, inputs.targets, f"{base}/published", run, config
     )
 
 

@@ -6,8 +6,7 @@ manifest, so they see either the previous complete set of tables or the new one,
 a half-written table, and a rerun simply publishes an identical new version. Nothing is
 deleted: earlier versions stay until an operator removes them.
 
-Jobs that change few books publish those alone, with a list of them in the table `books`.
-`read_by_book` then takes each book's rows from the newest version that lists it.
+Jobs that change few books keep their tables in a `book_store` instead.
 """
 
 from __future__ import annotations
@@ -17,10 +16,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Tables that a version may hold for some books only.
-BY_BOOK = ("valued_balance", "latest_balance", "rebalance")
-
-
 def write_version(tables: Iterable[tuple[str, DataFrame]], root: str, version: str) -> list[str]:
     """Write tables in the given order; returns their names."""
     names = []
@@ -36,39 +31,14 @@ def commit_version(spark: SparkSession, root: str, version: str, names: list[str
     ).json(f"{root}/_manifest/v={version}")
 
 
-def _newest_manifest(spark: SparkSession, root: str) -> tuple[str, list[str]]:
-    """The newest version and the names of the tables published with it."""
-    manifests = spark.read.schema("version string, tables string").json(f"{root}/_manifest")
-    newest = manifests.agg(F.max(F.struct("version", "tables"))).first()[0]
-    if newest is None or newest.version is None:
-        raise FileNotFoundError(f"nothing published under {root}")
-    return newest.version, newest.tables.split(",")
-
-
 def current_version(spark: SparkSession, root: str) -> str:
-    return _newest_manifest(spark, root)[0]
+    manifests = spark.read.schema("version string").json(f"{root}/_manifest")
+    newest = manifests.agg(F.max("version")).first()[0]
+    if newest is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return newest
 
 
 def read_published(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
-    """The table as published with `version`, or its current rows if none is named."""
-    if version is None:
-        version, tables = _newest_manifest(spark, root)
-        if "books" in tables and name in BY_BOOK:
-            return read_by_book(spark, root, name)
-    return spark.read.parquet(f"{root}/{name}/v={version}")
-
-
-def read_by_book(spark: SparkSession, root: str, name: str, unfinished: str | None = None) -> DataFrame:
-    """The current rows of every book, each from the newest published version that lists it.
-
-    `unfinished` names a version that counts as published although its manifest is still
-    missing, for the job that is about to write it.
-    """
-    manifests = spark.read.schema("version string").json(f"{root}/_manifest").select("version")
-    if unfinished:
-        manifests = manifests.union(spark.createDataFrame([(unfinished,)], "version string"))
-    finished = manifests.select(F.col("version").cast("long").alias("v")).distinct()
-    books = spark.read.parquet(f"{root}/books").withColumn("v", F.col("v").cast("long"))
-    newest = books.join(finished, "v", "left_semi").groupBy("book_id").agg(F.max("v").alias("v"))
-    rows = spark.read.parquet(f"{root}/{name}").withColumn("v", F.col("v").cast("long"))
-    return rows.join(newest, ["book_id", "v"], "left_semi").drop("v")
+    """The table as published with `version`, or with the newest one if none is named."""
+    return spark.read.parquet(f"{root}/{name}/v={version or current_version(spark, root)}")

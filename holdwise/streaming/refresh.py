@@ -1,36 +1,24 @@
 """Keep the three published tables current as balance entries arrive.
 
-Each micro-batch appends its entries to the balance store (partitioned by batch and book
-bucket), then recomputes the derived rows of only the books it touched, reading back only
-their buckets, and publishes those books alone. Readers take each book from the newest
-version that holds it, so nothing is copied for other books, and a batch never needs to know
-what was published before. Books never affect each other, so the result equals a full rebuild
-whatever the arrival order, and back-dated entries are absorbed because a touched book is
-recomputed whole.
+Each micro-batch adds its entries to a lasting store and publishes the books that it touches,
+reading back only their buckets. Books never affect each other, so the result equals a full
+rebuild whatever the arrival order, and back-dated entries are absorbed because a touched book
+is recomputed whole. A batch that runs again starts from the snapshot before it and gives the
+same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from holdwise import schemas
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.plans.build import publish_books
-from holdwise.sources.published import commit_version, read_published
+from holdwise.plans.update import open_store, publish_books
 from holdwise.streaming.state import run_available
 
 
-def _version(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def book_bucket(config: Config) -> Column:
-    return F.pmod(F.xxhash64("book_id"), F.lit(config.book_buckets)).cast("int")
-
-
 class RefreshStream:
-    """foreachBatch handler: store entries by (batch, book bucket), recompute touched books."""
+    """foreachBatch handler: store entries, recompute and publish the touched books."""
 
     def __init__(self, spark: SparkSession, root: str, price: DataFrame, targets: DataFrame, config: Config):
         self.root = root
@@ -39,24 +27,9 @@ class RefreshStream:
         self.config = config
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        store = f"{self.root}/balance_store"
-        rows = batch.select(*schemas.BALANCE.fieldNames()).withColumn("book_bucket", book_bucket(self.config))
-        rows.write.mode("overwrite").partitionBy("book_bucket").parquet(f"{store}/batch_id={batch_id}")
-        # At most `book_buckets` small integers: the partitions this batch can affect.
-        buckets = [r[0] for r in rows.select("book_bucket").distinct().collect()]
-        if not buckets:
-            return
-        touched = batch.select("book_id").distinct()
-        entries = (
-            spark.read.parquet(store)
-            .where((F.col("batch_id") <= batch_id) & F.col("book_bucket").isin(buckets))
-            .drop("batch_id", "book_bucket")
-            .join(touched, "book_id", "left_semi")
-        )
-        published = f"{self.root}/published"
-        names = publish_books(spark, touched, entries, self.price, self.targets, published, _version(batch_id), self.config)
-        commit_version(spark, published, _version(batch_id), names)
+        store, version = open_store(batch.sparkSession, f"{self.root}/store", self.config), f"{batch_id:012d}"
+        entries = batch.select(*schemas.BALANCE.fieldNames())
+        publish_books(store, store.snapshot(version), version, entries, self.price, self.targets, self.config)
 
 
 def run_refresh_stream(
@@ -76,9 +49,7 @@ def run_refresh_stream(
     run_available(reader.parquet(source_dir).writeStream.foreachBatch(handler), f"{root}/_checkpoint")
 
 
-def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_published(spark, f"{root}/published", name)
-
-
-def stored_balance(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/balance_store").drop("batch_id", "book_bucket")
+def published_table(spark: SparkSession, root: str, name: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """A published table, or with the name `balance` all entries, as of the last finished batch."""
+    store = open_store(spark, f"{root}/store", config)
+    return store.current(store.snapshot(), name)

@@ -1,13 +1,19 @@
 """Guarantees of the jobs that write: failing loads, idempotent publishing, new ids."""
 
+import datetime as dt
+from dataclasses import replace
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from holdwise import queries, schemas
+from holdwise.config import DEFAULT_CONFIG
 from holdwise.plans import build, checks, ingest, ledger, update
 from holdwise.session import job_dir
-from holdwise.sources import payloads
-from holdwise.sources.ledger_text import read_ledger_files
+from holdwise.sources import book_store, payloads
+from holdwise.sources.book_store import BY_BOOK
+from holdwise.sources.ledger_text import plain_amount, read_ledger_files
 from holdwise.sources.published import current_version, read_published
 from holdwise.sources.tables import read_inputs, read_payload, read_table
 from tests.compare import normalise
@@ -43,8 +49,8 @@ def test_publishing_is_versioned_and_idempotent(spark, sf_small, tmp_path):
 def test_ingested_entries_get_ids_after_existing_ones(spark, sf_small):
     inputs = read_inputs(spark, sf_small)
     ingested = payloads.balances_of(payloads.parse_responses(read_payload(spark, sf_small)))
-    new = ingest.new_entries(inputs.balance, ingested)
     top = inputs.balance.agg(F.max("id")).first()[0]
+    new = ingest.new_entries(top, ingested)
     assert new.count() == ingested.count()
     ids = [r.id for r in new.orderBy("id").collect()]
     assert ids == list(range(top + 1, top + 1 + len(ids)))
@@ -59,7 +65,7 @@ def test_new_ids_follow_payload_ids_that_lie_far_apart(spark):
     ids = [1, 4095, 4096, (1 << 24) - 1, 1 << 24, 1 << 40]
     columns = "payload_id long, position int, book_id int, date string, account string, amount_number int, amount_currency string"
     rows = [(p, n, 1, "2024-01-01", f"{p}/{n}", 1, "AUD") for p in reversed(ids) for n in (2, 1)]
-    new = ingest.new_entries(spark.createDataFrame([(7,)], "id long"), spark.createDataFrame(rows, columns))
+    new = ingest.new_entries(7, spark.createDataFrame(rows, columns))
     assert [(r.id, r.account) for r in new.orderBy("id").collect()] == [
         (8 + i, f"{p}/{n}") for i, (p, n) in enumerate((p, n) for p in ids for n in (1, 2))
     ]
@@ -91,13 +97,62 @@ def test_update_equals_a_full_rebuild_and_repeats_nothing(spark, sf_small, tmp_p
     tables, payload, root = read_inputs(spark, sf_small), read_payload(spark, sf_small), str(tmp_path)
     update.start_store(spark, tables.balance, tables.price, tables.targets, root, "1")
     changed = {r.book_id for r in update.update_store(spark, payload, tables.price, tables.targets, root, "2").collect()}
-    assert {r.book_id for r in spark.read.parquet(f"{root}/valued_balance").where("v = 2").collect()} == changed
+    store = update.open_store(spark, root)
+    now = store.snapshot()
+    assert {r.book_id for r in store.rows(now, "valued_balance", ["2-0"]).select("book_id").distinct().collect()} == changed
     assert update.update_store(spark, payload, tables.price, tables.targets, root, "3").count() == 0
-    entries = update.stored_entries(spark, root).drop("payload_id")
-    rebuilt = queries.rebalance_from(entries, tables.price, tables.targets)
-    assert normalise(read_published(spark, root, "rebalance").collect()) == normalise(rebuilt.collect())
-    counts = {r.table_name: r.n_rows for r in read_published(spark, root, "table_counts").collect()}
-    assert counts == {name: read_published(spark, root, name).count() for name in counts}
+    assert store.snapshot() == now
+    rebuilt = queries.rebalance_from(store.current(now, "balance").drop("payload_id"), tables.price, tables.targets)
+    assert normalise(store.current(now, "rebalance").collect()) == normalise(rebuilt.collect())
+    assert now.counts == {name: store.current(now, name).count() for name in BY_BOOK}
+
+
+def test_many_updates_leave_few_parts(spark, tmp_path, monkeypatch):
+    # made-up entries: a store of 9 books, then 7 updates of one or two books each
+    monkeypatch.setattr(book_store, "PARTS_PER_LEVEL", 2)
+    config = replace(DEFAULT_CONFIG, book_buckets=4)
+    price = spark.createDataFrame([(1, dt.date(2024, 1, 1), "FUND", Decimal(2), "AUD")], schemas.PRICE_TABLE)
+    targets = spark.createDataFrame([(n, "FUND", 1.0, 1) for n in range(9)], schemas.TARGET_ALLOCATION)
+    rows = [(n, n + 1, dt.date(2024, 1, 2), "Assets:A", Decimal(n), "FUND") for n in range(9)]
+    update.start_store(spark, spark.createDataFrame(rows, schemas.BALANCE), price, targets, str(tmp_path), "00", config)
+    store = update.open_store(spark, str(tmp_path), config)
+    for n in range(1, 8):
+        new = [(book, 10 * n + book, dt.date(2024, 1, 2 + n), "Assets:A", Decimal(100 * n + book), "FUND") for book in {n % 3, n}]
+        rows += new
+        added = spark.createDataFrame([(*row, None) for row in new], schemas.BALANCE.simpleString()[7:-1].replace(":", " ") + ", payload_id long")
+        update.publish_books(store, store.snapshot(), f"{n:02d}", added, price, targets, config)
+    now = store.snapshot()
+    assert now.parts == ("00-9", "04-2", "06-1", "07-0")
+    every = spark.createDataFrame(rows, schemas.BALANCE)
+    assert normalise(store.current(now, "balance").drop("payload_id").collect()) == normalise(rows)
+    assert normalise(store.current(now, "rebalance").collect()) == normalise(queries.rebalance_from(every, price, targets).collect())
+    assert now.counts == {name: store.current(now, name).count() for name in BY_BOOK}
+    # an update reads only the folders of its own books' buckets
+    read = store.current(now, "valued_balance", update.touched_buckets(every.where("book_id = 3"), config))
+    assert "book_bucket" in read._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_second_scheduled_run_adds_no_ledger_lines(spark, sf_small, tmp_path):
+    balance = read_inputs(spark, sf_small).balance
+    ingested = payloads.balances_of(payloads.parse_responses(read_payload(spark, sf_small)))
+    half = ingested.where("payload_id % 2 = 0")
+    added = [ingest.add_entries(spark, balance, rows, str(tmp_path), run).count() for run, rows in (("1", half), ("2", ingested), ("3", ingested))]
+    assert added == [half.count(), ingested.count(), ingested.count()]
+    written = read_ledger_files(spark, f"{tmp_path}/ledger").count()
+    assert written + spark.read.parquet(f"{tmp_path}/ledger/_rejects/batch=*").count() == ingested.count()
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_amounts_are_written_without_exponents(spark, ansi):
+    amounts = ["0E-8", "0.00000001", "-0.5", "-12", "123456789012.12345678"]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        rows = spark.createDataFrame([(Decimal(a),) for a in amounts], "a decimal(20,8)")
+        found = [r[0] for r in rows.select(plain_amount(F.col("a"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert found == ["0.00000000", "0.00000001", "-0.50000000", "-12.00000000", "123456789012.12345678"]
 
 
 def test_compacting_a_clean_ledger_drops_nothing(spark, sf_small, tmp_path):

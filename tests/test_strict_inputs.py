@@ -90,7 +90,7 @@ def test_restarted_refresh_publishes_only_what_it_touched(spark, sf_small, tmp_p
     book = tables.balance.agg({"book_id": "min"}).first()[0]
     for batch_id, rows in enumerate((tables.balance, tables.balance.where(f"book_id = {book}"))):
         RefreshStream(spark, str(tmp_path), tables.price, tables.targets, DEFAULT_CONFIG)(rows, batch_id)
-    written = spark.read.parquet(f"{tmp_path}/published/rebalance").where("v = 1").select("book_id").distinct()
+    written = spark.read.parquet(f"{tmp_path}/store/rebalance/part=000000000001-0").select("book_id").distinct()
     assert [r.book_id for r in written.collect()] == [book]
     assert normalise(published_table(spark, str(tmp_path), "rebalance").collect()) == normalise(
         queries.rebalance(spark, sf_small).collect()
