@@ -7,7 +7,7 @@ not, before targets are joined, so an untargeted holding dilutes every actual we
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.config import DEFAULT_CONFIG, Config
@@ -108,3 +108,33 @@ def trade_value(rebalanced: DataFrame, config: Config = DEFAULT_CONFIG) -> DataF
         rounded.alias("rounded_quantity"),
         F.abs(rounded * F.col("price_base").cast("double")).alias("trade_value"),
     )
+
+
+def buy_only_plan(rebalanced: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """How to spend each book's spare cash on assets below target, without selling any.
+
+    Money goes to the largest shortfalls until all that still get some are level, which keeps
+    the largest remaining shortfall as small as can be. With k assets bought, what each of them
+    still lacks is (the k largest shortfalls - cash) / k; the right k is where that is greatest.
+    A window holds the targeted assets of one book.
+    """
+    wanted = F.col("change_value")
+    finite = F.abs(wanted) < float("inf")
+    cash = rebalanced.where((F.col("asset") == config.cash_asset) & finite & (wanted < 0)).select("book_id", (-wanted).alias("cash"))
+    short = rebalanced.where((F.col("asset") != config.cash_asset) & finite & (wanted > 0)).join(cash, "book_id")
+    largest_first = Window.partitionBy("book_id").orderBy(F.desc("change_value"), "asset")
+    so_far = F.sum("change_value").over(largest_first.rowsBetween(Window.unboundedPreceding, 0))
+    left = (so_far - F.col("cash")) / F.row_number().over(largest_first)
+    level = F.greatest(F.lit(0.0), F.max("_left").over(Window.partitionBy("book_id")))
+    buy = F.greatest(F.lit(0.0), wanted - F.col("_level"))
+    return (
+        short.withColumn("_left", left)
+        .withColumn("_level", level)
+        .select(
+            "book_id",
+            "asset",
+            wanted.alias("shortfall"),
+            buy.alias("buy_value"),
+            F.try_divide(buy, F.col("price_base").cast("double")).alias("buy_amount"),
+        )
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdwise import schemas
 from holdwise.config import DEFAULT_CONFIG, Config
 from holdwise.plans import allocation, valuation
+from holdwise.operators.sequence import dense_sequence
 from holdwise.plans.ingest import new_entries
 from holdwise.sources.book_store import BASE_LEVEL, BY_BOOK, BookStore, Snapshot, book_bucket
 from holdwise.sources.payloads import balances_of, parse_responses, report_of
@@ -33,8 +34,10 @@ def publish_books(
     targets: DataFrame,
     config: Config = DEFAULT_CONFIG,
     level: int = 0,
+    books: DataFrame | None = None,
 ) -> Snapshot:
-    """Add entries to the store and publish the books that they touch, and no others.
+    """Add entries to the store and publish the books that they touch, or those in `books`, and
+    no others.
 
     `before` is the store as it was. Reads only the buckets of those books. Returns the new
     snapshot, which is current from then on.
@@ -42,7 +45,7 @@ def publish_books(
     part = f"{version}-{level}"
     now, _ = store.write(replace(before, version=version), "balance", added, part)
     new = store.rows(now, "balance", [part]).drop("part")
-    now, _ = store.write(now, "books", new.select("book_id").distinct(), part)
+    now, _ = store.write(now, "books", (new if books is None else books).select("book_id").distinct(), part)
     books = store.rows(now, "books", [part]).select("book_id")
     buckets = touched_buckets(books, config) if before.parts else None
     entries = store.rows(now, "balance", before.parts, buckets).drop("part").join(books, "book_id", "left_semi").unionByName(new)
@@ -135,3 +138,74 @@ def update_store(
         "total_before",
         "total_after",
     )
+
+
+PRICE_CHANGES = (
+    "book_id long, n_changed long, first_changed_date date, total_before decimal(38,16), total_after decimal(38,16)"
+)
+
+
+def new_quotes(price: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Rows for the price table: the quotes that it lacks, once each, with ids after its own
+    in the order of theirs."""
+    same = ["date", "currency", "amount_currency", "amount_number"]
+    missing = quotes.groupBy(*same).agg(F.min("id").alias("id")).join(price.select(*same).distinct(), same, "left_anti")
+    max_id = price.agg(F.max("id")).first()[0] or 0
+    numbered = dense_sequence(missing.withColumn("_block", F.shiftright("id", 12)), [], [["_block"]], ["id"], "_n")
+    return numbered.withColumn("id", F.col("_n") + max_id).select(*schemas.PRICE_TABLE.fieldNames())
+
+
+def update_prices(
+    spark: SparkSession,
+    quotes: DataFrame,
+    price: DataFrame,
+    targets: DataFrame,
+    root: str,
+    version: str,
+    config: Config = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Add the quotes that the store's price table lacks, and republish the books of which they
+    change a valuation, and no others. `price` is the table that the store was started with.
+
+    Only books that hold a newly quoted commodity, or one that is quoted in it, are valued
+    again. Returns one row per changed book: its changed valued rows, the earliest of their
+    dates, and its total before and after.
+    """
+    store = open_store(spark, root, config)
+    before = store.snapshot(version)
+    known = store.spark.read.schema(schemas.PRICE_TABLE).parquet(before.prices) if before.prices else price
+    added = new_quotes(known, quotes)
+    if added.isEmpty():
+        return spark.createDataFrame([], PRICE_CHANGES)
+    # a new table under a new name, which the snapshot makes the current one
+    prices = f"{root}/price/v={version}"
+    known.unionByName(added).write.mode("overwrite").parquet(prices)
+    before = replace(before, prices=prices)
+    prices = spark.read.schema(schemas.PRICE_TABLE).parquet(prices)
+    added = prices.where(F.col("id") > (known.agg(F.max("id")).first()[0] or 0))
+
+    quoted = added.select("currency").distinct()
+    through = prices.join(quoted.withColumnRenamed("currency", "amount_currency"), "amount_currency", "left_semi")
+    moved = quoted.union(through.select("currency")).distinct().withColumnRenamed("currency", "amount_currency")
+    entries = store.current(before, "balance")
+    holders = entries.join(moved, "amount_currency", "left_semi").select("book_id").distinct()
+    valued = valuation.valued_balance(entries.join(holders, "book_id", "left_semi"), prices, config)
+    key = ["book_id", "account", "date"]
+    old = store.current(before, "valued_balance").select(*key, F.struct(*schemas.VALUED_BALANCE_COLUMNS).alias("old"))
+    rows = valued.select(*key, F.struct(*schemas.VALUED_BALANCE_COLUMNS).alias("new")).join(old, key)
+    changes = rows.where("NOT (old <=> new)").groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("n_changed"), F.min("date").alias("first_changed_date")
+    )
+    changes.write.mode("overwrite").parquet(f"{root}/price_changes/v={version}")
+    changes = spark.read.schema(changes.schema).parquet(f"{root}/price_changes/v={version}")
+
+    nothing = store.rows(before, "balance", []).drop("part")
+    after = publish_books(store, before, version, nothing, prices, targets, config, books=changes)
+    buckets = touched_buckets(changes, config)
+    totals = [
+        allocation.total_value(
+            allocation.asset_rollup(store.current(snapshot, "latest_balance", buckets).join(changes, "book_id", "left_semi"), config)
+        ).select("book_id", F.col("total").alias(f"total_{when}"))
+        for when, snapshot in (("before", before), ("after", after))
+    ]
+    return changes.join(totals[0], "book_id", "left").join(totals[1], "book_id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdwise import schemas
 from holdwise.config import DEFAULT_CONFIG, Config
 from holdwise.functions.scalar import business_date as business_date_expr
-from holdwise.plans import allocation, build, checks, history, ingest, ledger, reports, update, valuation
+from holdwise.plans import allocation, build, checks, formats, history, ingest, ledger, performance, reports, update, valuation
 from holdwise.session import job_dir, new_run_id
 from holdwise.sources import payloads
 from holdwise.sources.published import read_published
@@ -120,6 +120,10 @@ def trade_value(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CON
 AS_OF_DEFAULT = dt.date(2023, 6, 30)
 
 
+def buy_only_plan(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return allocation.buy_only_plan(rebalance(spark, data_dir, config), config)
+
+
 def holdings_as_of(
     spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF_DEFAULT, config: Config = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -165,6 +169,10 @@ def gain_attribution(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     return history.gain_attribution(_valued(spark, data_dir, config), date_spine(spark, data_dir))
 
 
+def book_performance(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return performance.book_performance(_valued(spark, data_dir, config), date_spine(spark, data_dir))
+
+
 def month_end_net_worth(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     return history.month_end_net_worth(net_worth_history(spark, data_dir, config))
 
@@ -419,6 +427,20 @@ def incremental_update(spark: SparkSession, data_dir: str, config: Config = DEFA
     )
 
 
+def price_update(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Start a store from the balance and price tables, then add the quotes of the ledger files to
+    it and republish the books that they revalue; returns what changed in each."""
+    inputs = read_inputs(spark, data_dir)
+    root = f"{job_dir(spark, 'price_update', data_dir)}/run={new_run_id()}"
+    update.start_store(spark, inputs.balance, inputs.price, inputs.targets, root, new_run_id(), config)
+    quotes = ledger_prices(spark, data_dir)
+    return update.update_prices(spark, quotes, inputs.price, inputs.targets, root, new_run_id(), config)
+
+
+def source_format_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return formats.source_format_watch(_payload(spark, data_dir))
+
+
 # Streaming -------------------------------------------------------------------------------
 
 

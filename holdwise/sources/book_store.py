@@ -35,13 +35,14 @@ BASE_LEVEL = 9  # of the part that a store starts with, which small ones never p
 @dataclass(frozen=True)
 class Snapshot:
     """What a store holds: its parts (oldest first), the greatest entry id, the rows of each
-    published table, and the schema of every table."""
+    published table, the schema of every table, and the path of its price table if it keeps one."""
 
     version: str = ""
     parts: tuple[str, ...] = ()
     max_id: int = 0
     counts: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
+    prices: str = ""
 
 
 def book_bucket(buckets: int) -> Column:
