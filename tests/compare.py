@@ -6,11 +6,15 @@ import datetime as dt
 import decimal
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
 TABLE_NAMES = ("balance", "price", "target_allocation", "payload", "ledger_line")
 
+#: Column names and types of each query, in order, one line per query.
+COLUMNS = dict(line.split(": ", 1) for line in (Path(__file__).parent / "query_columns.txt").read_text().splitlines())
+
 EXACT = decimal.Context(prec=40)
 
 
@@ -62,3 +66,8 @@ def compare(spark_df, con, sql: str, places: int = 6) -> str:
         return f"reference SQL lacks columns {missing}"
     drows = con.sql(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})").fetchall()
     return diff(srows, drows, places)
+
+
+def columns_of(spark_df) -> str:
+    """Names and types as `COLUMNS` states them."""
+    return ", ".join(f"{name} {kind}" for name, kind in spark_df.dtypes)
