@@ -173,6 +173,12 @@ def book_performance(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     return performance.book_performance(_valued(spark, data_dir, config), date_spine(spark, data_dir))
 
 
+def target_backtest(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    inputs = read_inputs(spark, data_dir)
+    valued = valuation.valued_balance(inputs.balance, inputs.price, config)
+    return performance.target_backtest(valued, date_spine(spark, data_dir), inputs.price, inputs.targets, config)
+
+
 def month_end_net_worth(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     return history.month_end_net_worth(net_worth_history(spark, data_dir, config))
 
