@@ -188,7 +188,8 @@ def price_asof(rows: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFI
     ).drop("_fx_currency", "_fx_date", "_lookup_date")
 
 
-def _valued(rows: DataFrame, price: DataFrame, config: Config) -> DataFrame:
+def value_rows(rows: DataFrame, price: DataFrame, config: Config) -> DataFrame:
+    """Price rows of book_id, date, account, amount_number and amount_currency."""
     quoted = price_asof(rows, price, config)
     price_base = F.coalesce(F.col("price_base"), F.lit(1).cast(schemas.PRICE))
     value_currency = F.coalesce(F.col("value_currency"), F.col("amount_currency"))
@@ -221,7 +222,7 @@ def valued_balance(balance: DataFrame, price: DataFrame, config: Config = DEFAUL
 
     Unpriced commodities count at 1 per unit in their own currency (is_base false).
     """
-    return _valued(forward_fill(balance, config), price, config)
+    return value_rows(forward_fill(balance, config), price, config)
 
 
 def latest_balance(balance: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -235,4 +236,4 @@ def latest_balance(balance: DataFrame, price: DataFrame, config: Config = DEFAUL
     rows = newest.join(book_last_date(date_spine(balance)), "book_id").select(
         "book_id", F.col("last_date").alias("date"), "account", "amount_number", "amount_currency"
     )
-    return _valued(rows, price, config)
+    return value_rows(rows, price, config)

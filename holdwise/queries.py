@@ -173,6 +173,10 @@ def book_performance(spark: SparkSession, data_dir: str, config: Config = DEFAUL
     return performance.book_performance(_valued(spark, data_dir, config), date_spine(spark, data_dir))
 
 
+def restated_net_worth(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    return history.restated_net_worth(_balance(spark, data_dir), _price(spark, data_dir), config)
+
+
 def target_backtest(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     inputs = read_inputs(spark, data_dir)
     valued = valuation.valued_balance(inputs.balance, inputs.price, config)
