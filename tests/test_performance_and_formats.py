@@ -12,6 +12,8 @@ from holdwise import queries, schemas
 from holdwise.plans import allocation
 from holdwise.plans.formats import body_shape, source_format_watch
 from holdwise.plans.performance import book_performance, money_weighted_return
+from holdwise.reference_sql import reference_sql
+from tests.compare import compare, duck_connection
 
 
 def test_returns_of_a_small_book(spark, sf_small):
@@ -33,6 +35,15 @@ def test_returns_of_a_small_book(spark, sf_small):
     assert (one_day.gain, one_day.flow, one_day.time_weighted, one_day.money_weighted) == (0, 0, 0, None)
 
 
+def test_performance_matches_reference_sql(spark, odd_dir):
+    sql = f"""SELECT book_id, min(date) AS first_date, max(date) AS last_date, arg_min(value, date) AS first_value,
+        arg_max(value, date) AS last_value, coalesce(sum(gain) FILTER (last_value IS NOT NULL), 0) AS gain,
+        product(CASE WHEN last_value > 0 THEN 1 + gain::DOUBLE / last_value::DOUBLE ELSE 1 END) - 1 AS time_weighted
+        FROM ({reference_sql("_asset_growth")}) GROUP BY book_id"""
+    problem = compare(queries.book_performance(spark, odd_dir).drop("flow", "money_weighted"), duck_connection(odd_dir), sql)
+    assert not problem, problem
+
+
 def test_money_weighted_returns_solve_their_equation(spark, sf_small):
     for row in queries.book_performance(spark, sf_small).collect():
         assert row.last_value - row.first_value == row.gain + row.flow
