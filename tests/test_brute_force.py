@@ -12,12 +12,12 @@ from holdwise.sources.tables import read_payload
 def _active(body):
     try:
         doc = json.loads(body)
-        portfolios = doc["data"]["portfolios"]
+        listed = doc["data"]["portfolios"]
     except (TypeError, ValueError, KeyError):
         return None
-    if not isinstance(portfolios, list):
+    if not isinstance(listed, list):
         return None
-    for p in portfolios:
+    for p in listed:
         status = p.get("tradingStatusId") if isinstance(p, dict) else None
         if status is None:
             continue
