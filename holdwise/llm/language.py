@@ -17,6 +17,7 @@ LETTER = regex.compile(r"\p{L}")
 #: ASCII bytes other than letters tell little about the language; they all count as blanks.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 UNDETERMINED = "und"
+PLAIN_BITS = 8.0  # a byte written as it is
 
 
 def letter_bytes(text: str) -> bytes:
@@ -64,20 +65,24 @@ def fit_languages(documents: DataFrame, per_language: int = 600) -> ContextTrees
     return build_trees({lang: (codes[langs == lang], numbers[langs == lang]) for lang in set(langs)})
 
 
-def most_likely(texts: Iterable[str | None], trees: ContextTrees) -> tuple[list[str], list[float]]:
-    """The language of each text and its probability, all languages being equally likely
-    beforehand; `und` and 0 for texts without a letter."""
-    found, scores = [], []
+def most_likely(texts: Iterable[str | None], trees: ContextTrees) -> tuple[list[str], list[float], list[float]]:
+    """The language of each text, its probability, all languages being equally likely
+    beforehand, and the bits that its tree needs for each byte of the text; `und`, 0 and
+    `PLAIN_BITS` for texts without a letter."""
+    found, scores, rates = [], [], []
     for text in texts:
         if not text or not trees.languages or not LETTER.search(text):
             found.append(UNDETERMINED)
             scores.append(0.0)
+            rates.append(PLAIN_BITS)
             continue
-        bits = trees.code_lengths(letter_bytes(text))
+        data = letter_bytes(text)
+        bits = trees.code_lengths(data)
         best = int(bits.argmin())
         found.append(trees.languages[best])
         scores.append(float(1 / np.exp2(np.minimum(0, bits[best] - bits)).sum()))
-    return found, scores
+        rates.append(float(bits[best]) / len(data))
+    return found, scores, rates
 
 
 def identify_languages(documents: DataFrame, trees: ContextTrees) -> DataFrame:
@@ -89,13 +94,25 @@ def identify_languages(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     """
 
     def identify(texts: Iterable[str | None]) -> list[pa.Array]:
-        found, scores = most_likely(texts, trees)
+        found, scores, _ = most_likely(texts, trees)
         return [pa.array(found, pa.string()), pa.array(scores, pa.float64())]
 
     return with_text_scores(documents, identify, "lang_pred string, score double").withColumn("held_out", held_out())
 
 
-def keep_identified(documents: DataFrame, trees: ContextTrees, least_score: float = 0.3) -> DataFrame:
-    """The documents, with all their columns, whose language is found with a score above
-    `least_score`; texts without letters never are."""
-    return where_text(documents, lambda texts: pa.array([s > least_score for s in most_likely(texts, trees)[1]], pa.bool_()))
+def keep_identified(
+    documents: DataFrame, trees: ContextTrees, least_score: float = 0.3, most_bits: float = PLAIN_BITS
+) -> DataFrame:
+    """The documents, with all their columns, whose language can be told.
+
+    Its score must be above `least_score`, and its tree must code the text in fewer than
+    `most_bits` bits a byte. A tree that can't even save bits over the plain bytes never saw
+    such text: it is gibberish or in a language that was not learned. Texts that are null or
+    have no letter always go.
+    """
+
+    def identified(texts: Iterable[str | None]) -> pa.Array:
+        _, scores, rates = most_likely(texts, trees)
+        return pa.array([score > least_score and rate < most_bits for score, rate in zip(scores, rates, strict=True)], pa.bool_())
+
+    return where_text(documents, identified)

@@ -12,7 +12,7 @@ import corpus_pipeline
 from holdwise.llm import frames
 from holdwise.llm.boosted_trees import fit_trees
 from holdwise.llm.context_trees import ORDER, build_trees, sequence_codes
-from holdwise.llm.language import fit_languages, identify_languages
+from holdwise.llm.language import fit_languages, identify_languages, keep_identified
 from holdwise.llm.mixing import mix_documents, mix_sources
 from holdwise.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, linked_sets
 from holdwise.llm.packing import Piece, merge_open, pack_documents, pack_online
@@ -87,6 +87,18 @@ def test_languages_of_held_out_documents(spark):
     assert {r.lang_pred for r in identify_languages(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_only_texts_in_learned_languages_are_kept(spark):
+    rows = [(n, words(n, 30, "aeioubc" if n % 2 else "xyzrstu"), "aa" if n % 2 else "zz", None) for n in range(300)]
+    trees = fit_languages(documents(spark, rows))
+    known = [(1000, words(1000, 1, "aeioubc"), None, None), (1001, words(1001, 3000, "xyzrstu"), None, None)]
+    unknown = [(2000, words(2000, 40, "dfghjkl"), None, None), (2001, "жизнь прекрасна", None, None), (2002, None, None, None), (2003, "12 + 30", None, None)]
+    docs = documents(spark, known + unknown)
+    kept = keep_identified(docs, trees)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1000, 1001]
+    assert keep_identified(docs.limit(0), trees).isEmpty()
+    assert keep_identified(docs, fit_languages(docs.limit(0))).isEmpty()
+
+
 def test_mix_reaches_its_targets(spark):
     sources = ["a", "b", "c", None]
     docs = documents(spark, [(n, words(n, 5 + n % 40), None, sources[min(3, n % 9)]) for n in range(2000)])
