@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -24,7 +24,7 @@ from holdwise.llm.set_sketch import REGISTERS, estimate_similarity, registers, s
 BAND = 5  # registers in a band: sets of similarity 0.8 share one of 28 with probability 0.99998
 BANDS = REGISTERS // BAND
 ESTIMATE_SLACK = 0.14  # four standard errors of an estimate
-SHINGLES_PER_BLOCK, MEMBERS_PER_BLOCK = 1 << 16, 256  # a longer set is a block of its own
+SHINGLES_PER_BLOCK, MEMBERS_PER_BLOCK = 1 << 16, 256  # on average
 COLUMNS_AT_ONCE = 4_096
 
 
@@ -135,13 +135,13 @@ def remaining_links(members: DataFrame, classes: DataFrame, sets: DataFrame, fou
     # a bucket matters only while members of different components are left in it
     apart = open_.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     open_ = staged(open_.join(apart.select("bucket"), "bucket"), "open")
-    # every two blocks of a bucket's members meet in one cell
+    # members are dealt to blocks by hash, so that no task orders a whole bucket; every two
+    # blocks of a bucket meet in one cell
     weight = F.greatest("n_shingles", F.lit(SHINGLES_PER_BLOCK // MEMBERS_PER_BLOCK))
-    running = F.sum(weight).over(Window.partitionBy("bucket").orderBy("node"))
-    blocks = open_.withColumn("block", F.floor(running / SHINGLES_PER_BLOCK))
-    last = blocks.groupBy("bucket").agg(F.max("block").alias("last"))
+    last = open_.groupBy("bucket").agg(F.floor(F.sum(weight) / SHINGLES_PER_BLOCK).alias("last"))
     cells = (
-        blocks.join(last, "bucket")
+        open_.join(last, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("last") + 1))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), "last")))
         .select("bucket", "node", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
     )
