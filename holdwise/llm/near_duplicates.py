@@ -209,7 +209,8 @@ def group_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 8
     found = connected_components(links)
     more = staged(remaining_links(members, classes, sets, found, percent), "similar")
     if not more.isEmpty():
-        found = connected_components(links.union(more))
+        # components found before are stars already, which takes fewer rounds than their links
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     copies = classes.where("copies > 1").select("fingerprint", F.col("node").alias("first"))
     return (
         sketched.join(copies, "fingerprint", "left")
