@@ -41,8 +41,8 @@ class Config:
     )
     # Width in days of the date buckets that spread range joins over many tasks.
     range_bucket_days: int = 16
-    # Largest daily price table (rows) sent whole to every executor; above it the price
-    # lookup falls back to a shuffle join.
+    # Most rows of the daily price table sent to every executor. Of a larger table, only the
+    # busiest commodities are sent, and holdings in the others are shuffled.
     broadcast_max_rows: int = 2_000_000
     # Consecutive entry ids per block when a running value over an account is split up.
     id_block_width: int = 1 << 16

@@ -157,16 +157,25 @@ def fx_daily(price: DataFrame) -> DataFrame:
     )
 
 
-def daily_price_rows_bound(price: DataFrame) -> int:
-    """Upper bound on the rows of the daily price table: commodities x days quoted."""
+def quoted_span(price: DataFrame) -> tuple[int, int]:
+    """Commodities quoted, and calendar days from the first quote to the last. Their product
+    bounds the rows of the daily price table."""
     stats = price.agg(
         F.count_distinct("currency").alias("n"),
         F.coalesce(F.datediff(F.max("date"), F.min("date")) + 1, F.lit(0)).alias("days"),
     ).first()
-    return int(stats["n"]) * int(stats["days"])
+    return int(stats["n"]), int(stats["days"])
 
 
-def price_asof(rows: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def busiest_commodities(rows: DataFrame, n: int) -> list[str]:
+    """The `n` commodities that most rows are held in."""
+    counts = rows.where("amount_currency IS NOT NULL").groupBy("amount_currency").count()
+    return [r["amount_currency"] for r in counts.orderBy(F.desc("count"), "amount_currency").limit(n).collect()] if n else []
+
+
+def price_asof(
+    rows: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFIG, entries: DataFrame | None = None
+) -> DataFrame:
     """Attach to each (book_id, date, account, amount_currency) row the newest converted
     quote of its commodity dated on or before the row's date, with no staleness limit.
 
@@ -174,23 +183,35 @@ def price_asof(rows: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFI
     date's entry, which is the newest quote there is. The daily table has at most one row
     per commodity and calendar day of the quote range; when that bound, taken from one
     aggregate over the quotes, fits `config.broadcast_max_rows`, the table is broadcast
-    and the holdings are never shuffled for the lookup; otherwise the lookup is a shuffle
-    join (split by AQE when skewed).
+    and the holdings are never shuffled for the lookup.
+
+    A larger table is divided. Most holdings are in a few commodities, which a shuffle would
+    send to a few tasks, so the busiest ones that fit the same bound are broadcast, and only
+    holdings in the others are shuffled. `entries`, by default `rows`, is what commodities are
+    counted in: pass the balances when `rows` is a large table computed from them.
     """
     fx = fx_daily(price).withColumnRenamed("currency", "_fx_currency").withColumnRenamed("date", "_fx_date")
-    if daily_price_rows_bound(price) <= config.broadcast_max_rows:
-        fx = F.broadcast(fx)
     keyed = rows.withColumn("_lookup_date", F.least(F.col("date"), _last_price_date(price)))
-    return keyed.join(
-        fx,
-        (keyed["amount_currency"] == fx["_fx_currency"]) & (keyed["_lookup_date"] == fx["_fx_date"]),
-        "left",
-    ).drop("_fx_currency", "_fx_date", "_lookup_date")
-
 
-def value_rows(rows: DataFrame, price: DataFrame, config: Config) -> DataFrame:
-    """Price rows of book_id, date, account, amount_number and amount_currency."""
-    quoted = price_asof(rows, price, config)
+    def look_up(held: DataFrame, quotes: DataFrame) -> DataFrame:
+        same = (held["amount_currency"] == quotes["_fx_currency"]) & (held["_lookup_date"] == quotes["_fx_date"])
+        return held.join(quotes, same, "left").drop("_fx_currency", "_fx_date", "_lookup_date")
+
+    commodities, days = quoted_span(price)
+    if commodities * days <= config.broadcast_max_rows:
+        return look_up(keyed, F.broadcast(fx))
+    busy = busiest_commodities(rows if entries is None else entries, config.broadcast_max_rows // days)
+    if not busy:
+        return look_up(keyed, fx)
+    is_busy = F.coalesce(F.col("amount_currency").isin(busy), F.lit(False))
+    in_busy = look_up(keyed.where(is_busy), F.broadcast(fx.where(F.col("_fx_currency").isin(busy))))
+    return in_busy.unionByName(look_up(keyed.where(~is_busy), fx.where(~F.col("_fx_currency").isin(busy))))
+
+
+def value_rows(rows: DataFrame, price: DataFrame, config: Config, entries: DataFrame | None = None) -> DataFrame:
+    """Price rows of book_id, date, account, amount_number and amount_currency, computed from
+    the balance `entries`."""
+    quoted = price_asof(rows, price, config, entries)
     price_base = F.coalesce(F.col("price_base"), F.lit(1).cast(schemas.PRICE))
     value_currency = F.coalesce(F.col("value_currency"), F.col("amount_currency"))
     return quoted.select(
@@ -222,7 +243,7 @@ def valued_balance(balance: DataFrame, price: DataFrame, config: Config = DEFAUL
 
     Unpriced commodities count at 1 per unit in their own currency (is_base false).
     """
-    return value_rows(forward_fill(balance, config), price, config)
+    return value_rows(forward_fill(balance, config), price, config, balance)
 
 
 def latest_balance(balance: DataFrame, price: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -236,4 +257,4 @@ def latest_balance(balance: DataFrame, price: DataFrame, config: Config = DEFAUL
     rows = newest.join(book_last_date(date_spine(balance)), "book_id").select(
         "book_id", F.col("last_date").alias("date"), "account", "amount_number", "amount_currency"
     )
-    return value_rows(rows, price, config)
+    return value_rows(rows, price, config, balance)

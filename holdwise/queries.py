@@ -62,8 +62,9 @@ def fx_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_asof(spark: SparkSession, data_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    filled = valuation.forward_fill(_balance(spark, data_dir), config)
-    return valuation.price_asof(filled, _price(spark, data_dir), config).select(
+    balance = _balance(spark, data_dir)
+    filled = valuation.forward_fill(balance, config)
+    return valuation.price_asof(filled, _price(spark, data_dir), config, balance).select(
         "book_id", "date", "account", "price_id", "price_date", "price_base", "value_currency"
     )
 

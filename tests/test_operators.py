@@ -73,3 +73,26 @@ def test_prefix_max_before_equals_brute_force(spark):
         earlier = [v for k2, i2, v in rows if k2 == k and i2 < i]
         want[i] = max(earlier) if earlier else None
     assert got == want
+
+
+def test_prices_of_a_large_table_are_looked_up_alike(spark, odd_dir):
+    from dataclasses import replace
+
+    from holdwise.config import DEFAULT_CONFIG
+    from holdwise.plans import valuation
+
+    balance, price = (spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in ("balance", "price"))
+    _, days = valuation.quoted_span(price)
+    whole = valuation.valued_balance(balance, price).collect()
+    assert any(row.price_date for row in whole) and any(row.price_date is None for row in whole)
+    # none, then the three busiest commodities, are sent to all executors; the rest are shuffled
+    for most_rows in (0, 3 * days):
+        divided = valuation.valued_balance(balance, price, replace(DEFAULT_CONFIG, broadcast_max_rows=most_rows))
+        assert sorted(map(repr, divided.collect())) == sorted(map(repr, whole))
+
+
+def test_busiest_commodities_are_those_with_most_rows(spark):
+    from holdwise.plans.valuation import busiest_commodities
+
+    rows = spark.createDataFrame([(c,) for c in ["AUD"] * 5 + ["USD"] * 2 + ["BTC"] * 2 + [None] * 9], "amount_currency string")
+    assert busiest_commodities(rows, 2) == ["AUD", "BTC"] and busiest_commodities(rows, 0) == []
