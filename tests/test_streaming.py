@@ -166,3 +166,13 @@ def test_refresh_and_ledger_streams_resume_after_stop(spark, sf_small, tmp_path)
     assert same_rows(refresh_stream.published_table(spark, root_b, "rebalance"), queries.rebalance(spark, sf_small))
     got = ledger_stream.loaded_balances(spark, root_l)
     assert same_rows(got, queries.ledger_balances(spark, sf_small).drop("id").select(*got.columns))
+
+
+def test_streams_read_tables_stored_as_folders_of_files(spark, sf_small, tmp_path):
+    tables = str(tmp_path / "tables")
+    for name in ("balance", "price", "target_allocation", "payload", "ledger_line"):
+        read_table(spark, sf_small, name).repartition(3).write.parquet(f"{tables}/{name}.parquet")
+    for query in (queries.stream_refresh, queries.stream_ingest, queries.stream_ledger_load):
+        rows = query(spark, tables)
+        assert rows.count() > 0
+        assert same_rows(rows, query(spark, sf_small))
