@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdwise.config import DEFAULT_CONFIG, Config
-from holdwise.operators.asof import latest_by, range_join
-from holdwise.operators.sequence import prefix_max_before
+from holdwise.operators.asof import latest_by
+from holdwise.operators.sequence import count_overtaken, prefix_max_before
 from holdwise.plans.valuation import date_spine, price_to_base
 
 
@@ -136,42 +136,16 @@ def backdated_entries(balance: DataFrame, config: Config = DEFAULT_CONFIG) -> Da
     """Entries that reached the ledger after a later-dated entry of the same account.
 
     The greatest earlier-id date is a running max in id order, computed blockwise so a
-    busy account is spread over id blocks. Overtaking entries are then counted by a
-    bucketed range join restricted to the dates between the entry's date and that max,
-    so the work follows the number of overtakings, not the account's size.
+    busy account is spread over id blocks. Overtaken entries are then counted by spans of
+    days, so the work follows the number of entries, not that of pairs.
     """
-    flagged = prefix_max_before(
-        balance.select("book_id", "account", "id", "date"),
-        ["book_id", "account"],
-        "id",
-        "date",
-        config.id_block_width,
-        "newest_prior_date",
-    ).where(F.col("newest_prior_date") > F.col("date"))
-    intervals = flagged.select(
-        "book_id",
-        "account",
-        F.col("id").alias("e_id"),
-        F.col("date").alias("e_date"),
-        "newest_prior_date",
-        F.date_add("date", 1).alias("_start"),
-        F.date_add("newest_prior_date", 1).alias("_end"),
-    )
-    others = balance.select("book_id", "account", F.col("id").alias("f_id"), F.col("date").alias("f_date"))
-    pairs = range_join(intervals, others, ["book_id", "account"], "_start", "_end", "f_date", config.range_bucket_days)
-    return (
-        pairs.where(F.col("f_id") < F.col("e_id"))
-        .groupBy("book_id", "e_id", "account", "e_date", "newest_prior_date")
-        .agg(F.count(F.lit(1)).alias("n_overtaken"))
-        .select(
-            "book_id",
-            F.col("e_id").alias("id"),
-            "account",
-            F.col("e_date").alias("date"),
-            "newest_prior_date",
-            "n_overtaken",
-        )
+    entries = balance.select("book_id", "id", "account", "date")
+    keys = ["book_id", "account"]
+    late = prefix_max_before(entries, keys, "id", "date", config.id_block_width, "newest_prior_date").where(
+        F.col("newest_prior_date") > F.col("date")
     )
+    columns = [*entries.columns, "newest_prior_date"]
+    return count_overtaken(late.select(*columns), entries, keys, "id", "date", "newest_prior_date").select(*columns, "n_overtaken")
 
 
 def duplicate_entries(balance: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from holdwise.operators import coverage_days, dense_sequence, latest_by, range_join
+from holdwise.operators.sequence import count_overtaken
 
 BASE = dt.date(2024, 1, 1)
 
@@ -96,3 +97,20 @@ def test_busiest_commodities_are_those_with_most_rows(spark):
 
     rows = spark.createDataFrame([(c,) for c in ["AUD"] * 5 + ["USD"] * 2 + ["BTC"] * 2 + [None] * 9], "amount_currency string")
     assert busiest_commodities(rows, 2) == ["AUD", "BTC"] and busiest_commodities(rows, 0) == []
+
+
+def test_overtaken_rows_are_counted_over_spans_of_any_length(spark):
+    # Made-up rows: days lie from one day to thousands of years apart, and ids repeat.
+    rng = random.Random(4)
+    first = dt.date(1, 1, 1)
+    days = [first + dt.timedelta(rng.choice([rng.randrange(3), rng.randrange(200), rng.randrange(3_000_000)])) for _ in range(400)]
+    rows = [(n % 2, rng.randrange(300), day) for n, day in enumerate(days)]
+    overtaken = {
+        row: [f for f in rows if f[0] == row[0] and f[1] < row[1] and f[2] > row[2]] for row in set(rows)
+    }
+    late = [(*row, max(f[2] for f in found)) for row, found in overtaken.items() if found]
+    columns = "account int, id int, date date"
+    counted = count_overtaken(
+        spark.createDataFrame(late, f"{columns}, newest date"), spark.createDataFrame(rows, columns), ["account"], "id", "date", "newest"
+    )
+    assert {tuple(r)[:3]: r.n_overtaken for r in counted.collect()} == {row: len(found) for row, found in overtaken.items() if found}
