@@ -96,6 +96,6 @@ def add_entries(spark: SparkSession, balance: DataFrame, ingested: DataFrame, ou
     ids = [table.agg(F.max("id")).first()[0] or 0 for table in (balance, earlier) if table is not None]
     new_entries(max(ids), not_stored(ingested, earlier), "payload_id").write.parquet(f"{out}/numbered/run={run}")
     added = spark.read.parquet(f"{out}/numbered/run={run}")
-    append_to_ledger(added, f"{out}/ledger", run)
+    append_to_ledger(added, f"{out}/ledger", run, by_book=False)
     added.write.parquet(f"{out}/entries/run={run}")
     return spark.read.parquet(f"{out}/entries").select(*balance.columns)

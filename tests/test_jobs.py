@@ -166,3 +166,13 @@ def test_compacting_a_clean_ledger_drops_nothing(spark, sf_small, tmp_path):
     assert normalise(written.select("book_id", "line_no", "text").collect()) == normalise(texts)
     again = ledger.compact_ledger(spark, written, f"{tmp_path}/second")
     assert again.count() == kept.count()
+
+
+def test_entries_of_many_books_go_to_few_ledger_files(spark, sf_small, tmp_path):
+    # Made-up ingested rows: one for each of 300 books.
+    columns = "payload_id long, position int, book_id long, date date, account string, amount_number decimal(20,8), amount_currency string"
+    rows = [(book, 1, book, dt.date(2024, 1, 1), "Assets:Up:Spending", Decimal(1), "AUD") for book in range(1, 301)]
+    balance = read_inputs(spark, sf_small).balance
+    added = ingest.add_entries(spark, balance, spark.createDataFrame(rows, columns), str(tmp_path), "1")
+    assert added.count() == read_ledger_files(spark, f"{tmp_path}/ledger").count() == 300
+    assert len(list(tmp_path.glob("ledger/**/*.txt"))) < 30
