@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from holdwise.operators import coverage_days, dense_sequence, latest_by, range_join
+from holdwise.operators.asof import in_buckets
 from holdwise.operators.sequence import count_overtaken
 
 BASE = dt.date(2024, 1, 1)
@@ -114,3 +115,12 @@ def test_overtaken_rows_are_counted_over_spans_of_any_length(spark):
         spark.createDataFrame(late, f"{columns}, newest date"), spark.createDataFrame(rows, columns), ["account"], "id", "date", "newest"
     )
     assert {tuple(r)[:3]: r.n_overtaken for r in counted.collect()} == {row: len(found) for row, found in overtaken.items() if found}
+
+
+def test_long_intervals_have_few_copies(spark):
+    # made-up intervals from one day to ten years
+    lengths = [1, 16, 33, 100, 256, 257, 1826, 3650]
+    rows = [(n, BASE, BASE + dt.timedelta(days=n)) for n in lengths]
+    copies = in_buckets(spark.createDataFrame(rows, "n int, first date, past date"), "first", "past", [16, 128, 1024, 8192])
+    counts = {r.n: r["count"] for r in copies.groupBy("n").count().collect()}
+    assert set(counts) == set(lengths) and max(counts.values()) <= 3
