@@ -55,6 +55,21 @@ def test_money_weighted_returns_solve_their_equation(spark, sf_small):
     assert money_weighted_return(0, 5, np.array([0.0]), np.array([4.0])) is None
 
 
+def test_performance_computes_the_valued_history_once(spark, sf_small):
+    for query in (queries.book_performance, queries.target_backtest):
+        plan = query(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("StartsWith(account") == 1, query.__name__
+
+
+def test_the_nearest_of_several_returns_is_found():
+    # made-up flows: 100 grown over the span less 230 halfway solves last = -132 at 21 % and 44 %
+    shares, flows = np.array([0.5]), np.array([-230.0])
+    assert money_weighted_return(100, -132, shares, flows) == pytest.approx(0.21)
+    # money grown to a tenth and to ten times: the loss is nearer
+    both = -100 * (math.sqrt(0.1) + math.sqrt(10))
+    assert money_weighted_return(100, -100, shares, np.array([both])) == pytest.approx(-0.9)
+
+
 def test_buying_levels_the_largest_shortfalls(spark):
     def row(book, asset, change, price=2):
         return (book, asset, change, Decimal(price))
