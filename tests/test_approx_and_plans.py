@@ -1,10 +1,12 @@
 """Approximate queries within their stated error, and plan shape of the flagship."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
 from holdwise import queries
+from holdwise.plans import history
 
 
 def test_allocation_quantiles_within_rank_error(spark, sf_small):
@@ -56,3 +58,12 @@ def test_as_of_filter_reaches_the_scan(spark, sf_small):
 def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = _plan(queries.date_spine(spark, sf_small))
     assert "ReadSchema: struct<book_id:bigint,date:date>" in plan
+
+
+def _shuffles(df):
+    return len(re.findall(r"Exchange (?:hash|range)partitioning", _plan(df)))
+
+
+def test_account_changes_shuffle_no_valued_rows(spark, sf_small):
+    valued = queries.valued_balance(spark, sf_small)
+    assert _shuffles(history.account_changes(valued)) == _shuffles(valued)
