@@ -67,3 +67,7 @@ def _shuffles(df):
 def test_account_changes_shuffle_no_valued_rows(spark, sf_small):
     valued = queries.valued_balance(spark, sf_small)
     assert _shuffles(history.account_changes(valued)) == _shuffles(valued)
+
+
+def test_restated_history_copies_no_intervals(spark, sf_small):
+    assert "_width" not in _plan(queries.restated_net_worth(spark, sf_small))
