@@ -51,7 +51,9 @@ def publish_books(
     entries = store.rows(now, "balance", before.parts, buckets).drop("part").join(books, "book_id", "left_semi").unionByName(new)
 
     written = {}
-    now, written["valued_balance"] = store.write(now, "valued_balance", valuation.valued_balance(entries, price, config), part)
+    now, written["valued_balance"] = store.write(
+        now, "valued_balance", valuation.valued_balance(entries, price, config, store.dealing()), part, dealt=True
+    )
     now, written["latest_balance"] = store.write(now, "latest_balance", valuation.latest_balance(entries, price, config), part)
     latest = store.rows(now, "latest_balance", [part]).drop("part")
     rebalanced = allocation.rebalance(allocation.asset_rollup(latest, config), targets)
@@ -167,9 +169,9 @@ def update_prices(
     """Add the quotes that the store's price table lacks, and republish the books of which they
     change a valuation, and no others. `price` is the table that the store was started with.
 
-    Only books that hold a newly quoted commodity, or one that is quoted in it, are valued
-    again. Returns one row per changed book: its changed valued rows, the earliest of their
-    dates, and its total before and after.
+    Changed rows are found from the published ones and the days whose quotes changed, so only
+    changed books are valued again. Returns one row per changed book: its changed valued rows,
+    the earliest of their dates, and its total before and after.
     """
     store = open_store(spark, root, config)
     before = store.snapshot(version)
@@ -182,20 +184,9 @@ def update_prices(
     known.unionByName(added).write.mode("overwrite").parquet(prices)
     before = replace(before, prices=prices)
     prices = spark.read.schema(schemas.PRICE_TABLE).parquet(prices)
-    added = prices.where(F.col("id") > (known.agg(F.max("id")).first()[0] or 0))
-
-    quoted = added.select("currency").distinct()
-    through = prices.join(quoted.withColumnRenamed("currency", "amount_currency"), "amount_currency", "left_semi")
-    moved = quoted.union(through.select("currency")).distinct().withColumnRenamed("currency", "amount_currency")
-    entries = store.current(before, "balance")
-    holders = entries.join(moved, "amount_currency", "left_semi").select("book_id").distinct()
-    valued = valuation.valued_balance(entries.join(holders, "book_id", "left_semi"), prices, config)
-    key = ["book_id", "account", "date"]
-    old = store.current(before, "valued_balance").select(*key, F.struct(*schemas.VALUED_BALANCE_COLUMNS).alias("old"))
-    rows = valued.select(*key, F.struct(*schemas.VALUED_BALANCE_COLUMNS).alias("new")).join(old, key)
-    changes = rows.where("NOT (old <=> new)").groupBy("book_id").agg(
-        F.count(F.lit(1)).alias("n_changed"), F.min("date").alias("first_changed_date")
-    )
+
+    rows = valuation.revalued(store.current(before, "valued_balance"), known, prices)
+    changes = rows.groupBy("book_id").agg(F.count(F.lit(1)).alias("n_changed"), F.min("date").alias("first_changed_date"))
     changes.write.mode("overwrite").parquet(f"{root}/price_changes/v={version}")
     changes = spark.read.schema(changes.schema).parquet(f"{root}/price_changes/v={version}")
 

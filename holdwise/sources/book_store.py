@@ -83,9 +83,15 @@ class BookStore:
             f"{self.root}/_snapshots/v={snapshot.version}"
         )
 
-    def write(self, snapshot: Snapshot, name: str, rows: DataFrame, part: str) -> tuple[Snapshot, int]:
-        """Write one table of a part; gives the snapshot with its schema, and the rows written."""
-        bucketed = rows.withColumn("book_bucket", book_bucket(self.buckets)).hint("rebalance", F.col("book_bucket"))
+    def dealing(self) -> dict[str, Column]:
+        """What to deal rows by, so that few tasks have rows of one bucket."""
+        return {"_bucket": book_bucket(self.buckets)}
+
+    def write(self, snapshot: Snapshot, name: str, rows: DataFrame, part: str, dealt: bool = False) -> tuple[Snapshot, int]:
+        """Write one table of a part; gives the snapshot with its schema, and the rows written.
+        Rows that are `dealt` by `dealing` stay in their tasks."""
+        bucketed = rows.withColumn("book_bucket", book_bucket(self.buckets))
+        bucketed = bucketed if dealt else bucketed.hint("rebalance", F.col("book_bucket"))
         n = write_counted(bucketed, f"{self.root}/{name}/part={part}", "book_bucket")
         return replace(snapshot, schemas={**snapshot.schemas, name: rows.schema.jsonValue()}), n
 

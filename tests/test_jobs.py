@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdwise import queries, schemas
 from holdwise.config import DEFAULT_CONFIG
-from holdwise.plans import build, checks, ingest, ledger, update
+from holdwise.plans import build, checks, ingest, ledger, update, valuation
 from holdwise.session import job_dir
 from holdwise.sources import book_store, payloads
 from holdwise.sources.book_store import BY_BOOK
@@ -176,3 +176,18 @@ def test_entries_of_many_books_go_to_few_ledger_files(spark, sf_small, tmp_path)
     added = ingest.add_entries(spark, balance, spark.createDataFrame(rows, columns), str(tmp_path), "1")
     assert added.count() == read_ledger_files(spark, f"{tmp_path}/ledger").count() == 300
     assert len(list(tmp_path.glob("ledger/**/*.txt"))) < 30
+
+
+def test_revalued_rows_are_those_that_differ(spark):
+    # made-up quotes: FUND is quoted in USD, whose rate comes late; LATE has no quote at first
+    day = [dt.date(2024, 1, n) for n in range(1, 9)]
+    quotes = [(1, day[1], "FUND", Decimal(2), "USD"), (2, day[1], "SAME", Decimal(3), "AUD")]
+    new = [(3, day[0], "USD", Decimal(2), "AUD"), (4, day[4], "LATE", Decimal(1), "LATE"), (5, day[3], "SAME", Decimal(3), "AUD")]
+    before, after = [spark.createDataFrame(rows, schemas.PRICE_TABLE) for rows in (quotes, quotes + new)]
+    names = ["FUND", "SAME", "LATE", "NONE"]
+    rows = [(1, 10 * n + k, day[n], f"Assets:{name}", Decimal(5), name) for n in range(8) for k, name in enumerate(names)]
+    balance = spark.createDataFrame(rows, schemas.BALANCE)
+    old, now = [{tuple(r)[:3]: r for r in valuation.valued_balance(balance, price).collect()} for price in (before, after)]
+    valued = spark.createDataFrame(list(old.values()), valuation.valued_balance(balance, before).schema)
+    found = valuation.revalued(valued, before, after)
+    assert sorted((r.book_id, r.date, r.account) for r in found.collect()) == sorted(key for key in old if old[key] != now[key])
