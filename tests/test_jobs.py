@@ -178,6 +178,16 @@ def test_entries_of_many_books_go_to_few_ledger_files(spark, sf_small, tmp_path)
     assert len(list(tmp_path.glob("ledger/**/*.txt"))) < 30
 
 
+def test_valued_rows_are_dealt_by_bucket_before_they_multiply(spark, sf_small, tmp_path):
+    tables, store = read_inputs(spark, sf_small), update.open_store(spark, str(tmp_path))
+    dealt = valuation.valued_balance(tables.balance, tables.price, dealt=store.dealing())
+    places = dealt.select(book_store.book_bucket(store.buckets).alias("bucket"), F.spark_partition_id().alias("task")).distinct()
+    # tasks hold neighbouring buckets, so each shares at most one with the next
+    tasks = places.select("task").distinct().count()
+    assert places.count() < store.buckets + tasks
+    assert normalise(dealt.collect()) == normalise(queries.valued_balance(spark, sf_small).collect())
+
+
 def test_revalued_rows_are_those_that_differ(spark):
     # made-up quotes: FUND is quoted in USD, whose rate comes late; LATE has no quote at first
     day = [dt.date(2024, 1, n) for n in range(1, 9)]
