@@ -11,14 +11,17 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +40,29 @@ DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "u1"), ("n", "<u4")])
 
 #: A blank or line end between two other characters. The tokenizer always starts anew there.
 CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
-#: White space where CUT and a plain split at blanks differ.
-UNEVEN = re.compile(r"\s(?:\s|\Z)|[^\S \n]|\A\s")
-PUNCTUATION = set(".,;:!?")
-LAST_LATIN = "ɏ"
+#: What texts are made of in which each blank or line end is such a place.
+EVEN = re.compile(r"\n?\S+")
+#: Maybe a line end, letters that the tokenizer keeps together, and what it takes apart from them.
+LETTERS = re.compile(r"(\n?)([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-@\[-`{-~]\S*)?")
+#: How byte-level vocabularies write a blank, and the bytes of these letters that have another sign there.
+BLANK = "Ġ"
+SIGNS = {byte: 162 + byte for byte in range(127, 161)} | {173: 323}
+#: Bytes of text that are put together at a time.
+TEXT_BYTES = 1 << 22
 
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.models import BPE
 
-    return Tokenizer.from_file(path)
+    tokenizer = Tokenizer.from_file(path)
+    model = json.loads(tokenizer.to_str())["model"]
+    options = {name: value for name, value in model.items() if value is not None and name not in {"type", "vocab", "merges"}}
+    # words are looked up before they come here, so a cache of the model's own would only cost time
+    tokenizer.model = BPE(model["vocab"], [tuple(pair) for pair in model["merges"]], cache_capacity=0, **options)
+    return tokenizer
 
 
 class TextEncoder:
@@ -62,39 +76,98 @@ class TextEncoder:
     def __init__(self, path: str, cached_words: int):
         self.path, self.cached_words = path, cached_words
         self.special = [token.content for token in _tokenizer(path).get_added_tokens_decoder().values()]
+        self.model = _tokenizer(path).model
+        self.id_bytes = [n.to_bytes(ID_BYTES, "little") for n in range(1 + max(_tokenizer(path).get_vocab().values()))]
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.marks = dict(zip(PUNCTUATION, self._encode(PUNCTUATION), strict=True))
+        self.line_end = self._encode(["\n"])[0]
 
     def _encode(self, texts: Iterable[str]) -> list[bytes]:
         encoded = _tokenizer(self.path).encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(one.ids, "<u4").tobytes() for one in encoded]
 
     def __call__(self, text: str) -> bytes:
+        return self.encode(pa.array([text], pa.string()))[0]
+
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text. A word that several of them have is looked up once."""
+        if not len(texts):
+            return []
+        # words stand without the blank before them; a line end stays, and is a token of its own
+        split = pc.split_pattern(pc.binary_join_element_wise("\n", pc.replace_substring(texts, "\n", " \n"), ""), " ")
+        words, firsts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        places = words.indices.to_numpy()
+        found = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        whole = np.logical_or.reduceat(np.array([ids is None for ids in found])[places], firsts[:-1])
+        found = [self.line_end if ids is None else ids for ids in found]
+
+        sizes = np.fromiter(map(len, found), np.int32, len(found)) // ID_BYTES
+        starts, sizes = (np.cumsum(sizes, dtype=np.int32) - sizes)[places], sizes[places]
+        starts[firsts[:-1]] += 1  # without the line end put before each text
+        sizes[firsts[:-1]] -= 1
+        ends = np.cumsum(sizes, dtype=np.int32)
+        taken = np.repeat(starts - ends + sizes, sizes)
+        taken += np.arange(len(taken), dtype=np.int32)
+        joined = np.frombuffer(b"".join(found), "<u4")[taken].tobytes()
+        cuts = (ID_BYTES * np.append(0, ends)[firsts].astype(np.int64)).tolist()
+        encoded = [joined[a:b] for a, b in pairwise(cuts)]
+
+        for token in self.special:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        for row in np.flatnonzero(whole).tolist():
+            encoded[row] = self._encode_uneven(texts[row].as_py())
+        return encoded
+
+    def _encode_uneven(self, text: str) -> bytes:
+        """The ids of a text with special tokens, or with other white space than single blanks
+        and line ends between words."""
         if not text or any(token in text for token in self.special):
             return self._encode([text])[0]
-        # words stand without the blank before them; a line end stays, and is a token of its own
-        if UNEVEN.search(text):
-            first, *rest = CUT.split(text)
-            words = [word.removeprefix(" ") for word in rest]
-            if first[0].isspace():
-                return self._encode([first])[0] + self._look_up(words)
-            return self._look_up(["\n" + first, *words])[ID_BYTES:]
-        return self._look_up(("\n" + text.replace("\n", " \n")).split(" "))[ID_BYTES:]
-
-    def _look_up(self, words: list[str]) -> bytes:
+        first, *rest = CUT.split(text)
+        pieces = [piece.removeprefix(" ") for piece in rest]
+        found = self._look_up(pieces)
+        odd = [n for n, ids in enumerate(found) if ids is None]
+        for n, ids in zip(odd, self._encode(rest[n] for n in odd), strict=True):
+            found[n] = ids
+        return self._encode([first])[0] + b"".join(found)
+
+    def _look_up(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word with the blank before it; None if it has white space in it."""
         if len(self.known) > self.cached_words:
             self.known, self.older = {}, self.known
-        new = set(words).difference(self.known)
-        if new:
-            ended = {w for w in new if w[-1] in PUNCTUATION and w[-2:-1].isalpha() and w[-2] <= LAST_LATIN}
-            new = (new - ended) | {w[:-1] for w in ended}.difference(self.known)
-            again = new & self.older.keys()
-            self.known.update((w, self.older[w]) for w in again)
-            new = list(new - again)
-            self.known.update(zip(new, self._encode(w if w[0] == "\n" else " " + w for w in new), strict=True))
-            self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended)
-        return b"".join(map(self.known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        others = {}
+        for n, ids in enumerate(found):
+            if ids is None:
+                word = words[n]
+                if ids := self.older.get(word):
+                    self.known[word] = found[n] = ids
+                elif parts := LETTERS.fullmatch(word):
+                    found[n] = self._encode_letters(word, *parts.groups())
+                elif EVEN.fullmatch(word):
+                    others.setdefault(word, []).append(n)
+        for (word, rows), ids in zip(others.items(), self._encode(w if w[0] == "\n" else " " + w for w in others), strict=True):
+            self.known[word] = ids
+            for n in rows:
+                found[n] = ids
+        return found
+
+    def _encode_letters(self, word: str, line_end: str, letters: str, end: str | None) -> bytes:
+        """The ids of a word that begins with letters. The tokenizer keeps them together, and
+        starts anew after them, so they go straight to its model."""
+        stem = line_end + letters
+        ids = self.known.get(stem)
+        if ids is None:
+            signs = letters if letters.isascii() else letters.encode().decode("latin-1").translate(SIGNS)
+            ids = b"".join([self.id_bytes[token.id] for token in self.model.tokenize(signs if line_end else BLANK + signs)])
+            self.known[stem] = ids = self.line_end + ids if line_end else ids
+        if end:
+            # alone, an end has no blank before it, as here; a line end stands in for the word
+            known = self.known.get("\n" + end)
+            if known is None:
+                known = self.known["\n" + end] = self._encode(["\n" + end])[0]
+            self.known[word] = ids = ids + known[ID_BYTES:]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -111,8 +184,11 @@ def token_ids(documents: DataFrame, tokenizer: str, end_id: int, cached_words: i
         encoder, end = _encoder(tokenizer, cached_words), end_id.to_bytes(ID_BYTES, "little")
         for batch in batches:
             low, high = [], []
-            for text in batch["text"]:
-                planes = np.frombuffer(encoder(text.as_py() or "") + end, np.uint8).reshape(-1, ID_BYTES).T
+            texts = batch["text"].fill_null("")
+            pieces = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // TEXT_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(pieces)) + 1).tolist(), len(texts)]
+            for ids in chain.from_iterable(encoder.encode(texts[a:b]) for a, b in pairwise(cuts)):
+                planes = np.frombuffer(ids + end, np.uint8).reshape(-1, ID_BYTES).T
                 low.append(planes[0].tobytes())
                 high.append(planes[1:].tobytes())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(low, pa.binary()), pa.array(high, pa.binary())], names=["doc_id", "low", "high"])
@@ -133,6 +209,7 @@ def _fit_code(tokens: DataFrame) -> HuffmanCode:
     """The code for all ids in `tokens`; one count per id of the vocabulary reaches the driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # all texts are encoded by now, so the words need no more memory
         total = np.zeros(0, np.int64)
         for batch in batches:
             if batch.num_rows:
@@ -195,10 +272,12 @@ def write_token_files(
         if held:
             yield pa.RecordBatch.from_arrays([pa.array([_block(part, before, held)], pa.binary())], names=["value"])
 
+    order = "doc_id", F.xxhash64("low", "high")
     (
-        tokens.mapInArrow(compress, "doc_id long, n long, bits binary, codes binary")
-        .repartitionByRange("doc_id", F.xxhash64("codes"))
-        .sortWithinPartitions("doc_id", F.xxhash64("codes"))
+        # dealt before they are compressed, since Spark reads its input twice to find the ranges
+        tokens.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(compress, "doc_id long, n long, bits binary, codes binary")
         .mapInArrow(assemble, "value binary")
         .select(F.col("value").cast("string"))
         .write.option("maxRecordsPerFile", BLOCKS_PER_FILE)

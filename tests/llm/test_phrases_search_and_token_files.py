@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from holdwise.llm.huffman import HuffmanCode, code_lengths
@@ -153,6 +154,25 @@ def test_looked_up_words_give_the_same_ids():
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_texts_that_share_words_are_encoded_together():
+    from tokenizers import Tokenizer
+
+    pick, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    parts = ["reblan", "Étouɏ", "ǆa", "ªb", "日本", "7", "'s", "&&&", "_x", "²", "\xad", ".", "<|endoftext|>"]
+    words = ["".join(pick.choices(parts, weights=[9] * 12 + [1], k=pick.randint(1, 4))) for _ in range(300)]
+    gaps = [" ", "\n", "\n\n", " \t"]
+    texts = ["".join(word + pick.choices(gaps, [40, 9, 1, 1])[0] for word in pick.choices(words, k=n % 25)) + "x" * (n % 2) for n in range(600)]
+    encoder = TextEncoder(tokenizer_file(BYTE_BPE), 100)
+    asked, encode = [], encoder._encode
+    encoder._encode = lambda some: encode(asked.extend(some := list(some)) or some)
+    for some in (texts, texts[:1], []):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(some, pa.string()))]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+    asked.clear()
+    encoder.encode(pa.array(["unseenword another&&& \nThird"[:n] for n in (10, 21, 18)]))
+    assert not [text for text in asked if "unseen" in text]  # letters go straight to the model
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
