@@ -43,7 +43,8 @@ def publish_books(
     snapshot, which is current from then on.
     """
     part = f"{version}-{level}"
-    now, _ = store.write(replace(before, version=version), "balance", added, part)
+    # entries are written where they were read: dealing them would move all of them once more
+    now, _ = store.write(replace(before, version=version), "balance", added, part, dealt=True)
     new = store.rows(now, "balance", [part]).drop("part")
     now, _ = store.write(now, "books", (new if books is None else books).select("book_id").distinct(), part)
     books = store.rows(now, "books", [part]).select("book_id")

@@ -52,7 +52,7 @@ def book_bucket(buckets: int) -> Column:
 def write_counted(rows: DataFrame, path: str, *partitions: str) -> int:
     """Write a table and count its rows on the way."""
     counted = Observation()
-    rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("overwrite").partitionBy(*partitions).parquet(path, compression="zstd")
     return counted.get["n"]
 
 
@@ -89,7 +89,7 @@ class BookStore:
 
     def write(self, snapshot: Snapshot, name: str, rows: DataFrame, part: str, dealt: bool = False) -> tuple[Snapshot, int]:
         """Write one table of a part; gives the snapshot with its schema, and the rows written.
-        Rows that are `dealt` by `dealing` stay in their tasks."""
+        Rows stay in their tasks if they are `dealt`: by `dealing`, or well enough as they are."""
         bucketed = rows.withColumn("book_bucket", book_bucket(self.buckets))
         bucketed = bucketed if dealt else bucketed.hint("rebalance", F.col("book_bucket"))
         n = write_counted(bucketed, f"{self.root}/{name}/part={part}", "book_bucket")

@@ -178,6 +178,18 @@ def test_entries_of_many_books_go_to_few_ledger_files(spark, sf_small, tmp_path)
     assert len(list(tmp_path.glob("ledger/**/*.txt"))) < 30
 
 
+def test_entries_are_stored_without_being_moved(spark, tmp_path):
+    # made-up entries of one book, read by three tasks
+    price = spark.createDataFrame([(1, dt.date(2024, 1, 1), "FUND", Decimal(2), "AUD")], schemas.PRICE_TABLE)
+    targets = spark.createDataFrame([(1, "FUND", 1.0, 1)], schemas.TARGET_ALLOCATION)
+    rows = [(1, n, dt.date(2024, 1, n), "Assets:A", Decimal(n), "FUND") for n in range(1, 31)]
+    balance = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), schemas.BALANCE)
+    update.start_store(spark, balance, price, targets, str(tmp_path), "1")
+    assert len(list(tmp_path.glob("balance/part=*/book_bucket=*/*.parquet"))) == 3
+    store = update.open_store(spark, str(tmp_path))
+    assert normalise(store.current(store.snapshot(), "balance").drop("payload_id").collect()) == normalise(rows)
+
+
 def test_valued_rows_are_dealt_by_bucket_before_they_multiply(spark, sf_small, tmp_path):
     tables, store = read_inputs(spark, sf_small), update.open_store(spark, str(tmp_path))
     dealt = valuation.valued_balance(tables.balance, tables.price, dealt=store.dealing())
